@@ -17,11 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.errors import AnalysisException
-
 from ledgerlake import schemas
 from ledgerlake.operators import dimensions, facts, quality, versions
 from ledgerlake.sources import tables
+from ledgerlake.sources.paths import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +45,10 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _appended(self, name: str, schema: StructType) -> DataFrame | None:
-        with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
-        try:
-            return self.spark.read.schema(with_load).parquet(self.path(name))
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(name)):
             return None
+        with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
+        return self.spark.read.schema(with_load).parquet(self.path(name))
 
     def read(self, name: str, exclude_load: str | list[str] | None = None) -> DataFrame:
         """A relation: the seed table plus every load's rows (but those of the excluded
@@ -97,10 +95,9 @@ class Warehouse:
 
     def loads(self) -> DataFrame:
         """The finished loads."""
-        try:
-            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path(LOAD_LOG))
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(LOAD_LOG)):
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path(LOAD_LOG))
 
     def is_loaded(self, load_id: str) -> bool:
         return self.loads().where(F.col("load_id") == load_id).limit(1).count() > 0
@@ -173,6 +170,8 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
             if stop_after is not None and written >= stop_after:
                 raise InterruptedError(f"load {load_id} stopped after {written} writes")
             wh.write_load(name, plan.new_rows[name], load_id)
+        if stop_after is not None and stop_after >= len(order):
+            raise InterruptedError(f"load {load_id} stopped before it was recorded")
         appended = wh.read_load("fact_order", load_id)
         wh.record_loads(appended.groupBy().agg(F.count(F.lit(1)).alias("fact_rows"))
                         .withColumn("load_id", F.lit(load_id)))
