@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import approx, cleaning, dimensions, facts, marts, profiles, quality, versions
+from ledgerlake.operators import approx, cleaning, dimensions, facts, marts, models, profiles, quality, versions
 from ledgerlake.plans import pipeline
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
 from ledgerlake.session import new_run_dir
@@ -358,3 +358,22 @@ def approx_top_products_job(spark, folder):
 
 def sampled_revenue_estimate_job(spark, folder):
     return approx.sampled_revenue_estimate(_gold(spark, folder))
+
+
+# --- models --------------------------------------------------------------------------
+
+def churn_classifier_job(spark, folder):
+    return models.churn_classifier(_dim(spark, folder, "dim_customer"), _gold(spark, folder), _dim(spark, folder, "dim_time"))
+
+
+def customer_kmeans_segments_job(spark, folder):
+    return models.customer_kmeans_segments(_gold(spark, folder), _dim(spark, folder, "dim_time"))
+
+
+def monthly_demand_forecast_job(spark, folder):
+    return models.monthly_demand_forecast(_gold(spark, folder), _dim(spark, folder, "dim_product"),
+                                          _dim(spark, folder, "dim_time"))
+
+
+def order_anomaly_scores_job(spark, folder):
+    return models.order_anomaly_scores(_gold(spark, folder), _dim(spark, folder, "dim_product"))
