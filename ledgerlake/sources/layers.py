@@ -24,12 +24,17 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+# On read, an unquoted empty field (how NULL is written) becomes the parser's null
+# marker, which Spark turns into NULL, while a quoted empty field stays empty text. The
+# marker is a control character that cleaned text does not contain.
+NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
