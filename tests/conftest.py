@@ -7,11 +7,10 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerlake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from ledgerlake.session import build_session
     scratch = tempfile.mkdtemp(prefix="ledgerlake-tests-")
     session = build_session("ledgerlake-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
