@@ -55,3 +55,12 @@ def test_no_python_udf_in_cleaning_plan(spark, data_dir):
     plan = clean_sales(sales_feed(spark, str(data_dir / "sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_newest_version_is_trimmed_before_the_shuffle(spark, data_dir):
+    from ledgerlake.operators.cleaning import clean_sales
+    from ledgerlake.operators.versions import latest_order_versions
+    from ledgerlake.sources.tables import sales_feed
+    df = latest_order_versions(clean_sales(sales_feed(spark, str(data_dir / "sf0.001"))))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
