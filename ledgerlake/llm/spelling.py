@@ -1,0 +1,106 @@
+"""How words are spelled: a hierarchical Pitman-Yor model over the bytes of words.
+
+Every context of up to four bytes is a restaurant, which shares its parent, the context
+without its oldest byte, with other contexts. Customers are seated by Gibbs sweeps: each
+sweep empties the restaurants and seats everyone again, given the parents' probabilities
+of the sweep before. The predictive probabilities of the last sweeps are averaged.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DEPTH = 4
+END, START, SYMBOL_BITS = 256, 257, 9
+DISCOUNT, STRENGTH = 0.5, 1.0
+SWEEPS, AVERAGED = 12, 6
+
+
+def seat(customers, base, strength, discount, draw):
+    """Tables that `customers` of each dish take, one after another.
+
+    A new table is as likely as `strength * base`, an old one as its customers less the
+    discount. Late customers come in groups of an eighth of those before them and share
+    their odds. `draw(step, rows)` gives uniform numbers."""
+    tables = np.minimum(customers, 1).astype(float)
+    before, step, rows = 1, 0, np.flatnonzero(customers > 1)
+    new = np.asarray(strength * base, float)
+    while len(rows):
+        group = np.minimum(max(1, before // 8), customers[rows] - before)
+        odds = new[rows] / (new[rows] + before - discount * tables[rows])
+        tables[rows] += np.minimum(np.floor(group * odds + draw(step, rows)), group)
+        before, step = before + max(1, before // 8), step + 1
+        rows = rows[customers[rows] > before]
+    return tables
+
+
+def symbols(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(contexts with their next symbol as numbers, word of each) for all bytes and ends."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    begins = np.cumsum(sizes + DEPTH + 1) - (sizes + DEPTH + 1)
+    row = np.full(int((sizes + DEPTH + 1).sum()), START, np.int64)
+    text = np.frombuffer(b"".join(words), np.uint8)
+    row[np.repeat(begins + DEPTH - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(text))] = text
+    row[begins + DEPTH + sizes] = END
+    keys = row.copy()
+    for back in range(1, DEPTH + 1):
+        keys[back:] |= row[:-back] << SYMBOL_BITS * back
+    word = np.repeat(np.arange(len(words)), sizes + DEPTH + 1)
+    inside = np.arange(len(row)) - np.repeat(begins, sizes + DEPTH + 1) >= DEPTH
+    return keys[inside], word[inside]
+
+
+class Spelling:
+    """Probabilities of words, learned from counts of symbols in their contexts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, short_keys: np.ndarray, short_counts: np.ndarray, seed: int = 11):
+        """`keys` hold contexts of four symbols; `short_keys` hold contexts of one symbol,
+        for customers whose longer contexts are too rare to have restaurants."""
+        random = np.random.default_rng(seed)
+        levels, parents = [None] * (DEPTH + 1), [None] * (DEPTH + 1)
+        levels[DEPTH] = np.unique(keys)
+        for k in range(DEPTH, 0, -1):
+            shorter = levels[k] & ((1 << SYMBOL_BITS * k) - 1)
+            levels[k - 1] = np.unique(np.concatenate([shorter, short_keys]) if k == 2 else shorter)
+            parents[k] = np.searchsorted(levels[k - 1], shorter)
+        contexts = [np.unique(level >> SYMBOL_BITS, return_inverse=True) for level in levels]
+        direct = [np.zeros(len(level)) for level in levels]
+        np.add.at(direct[DEPTH], np.searchsorted(levels[DEPTH], keys), counts)
+        np.add.at(direct[1], np.searchsorted(levels[1], short_keys), short_counts)
+        guess = [np.full(len(level), 1 / START) for level in levels]
+        tables_of = [np.ones(len(names)) for names, _ in contexts]
+        total = [np.zeros(len(level)) for level in levels]
+        for sweep in range(SWEEPS):
+            customers, tables = [d.copy() for d in direct], [None] * (DEPTH + 1)
+            for k in range(DEPTH, -1, -1):
+                base = guess[k - 1][parents[k]] if k else np.full(len(levels[0]), 1 / START)
+                strength = (STRENGTH + DISCOUNT * tables_of[k])[contexts[k][1]]
+                tables[k] = seat(customers[k].astype(np.int64), base, strength, DISCOUNT, lambda _, rows: random.random(len(rows)))
+                tables_of[k] = np.bincount(contexts[k][1], tables[k], len(contexts[k][0]))
+                if k:
+                    customers[k - 1] += np.bincount(parents[k], tables[k], len(levels[k - 1]))
+            for k in range(DEPTH + 1):
+                base = guess[k - 1][parents[k]] if k else 1 / START
+                here = contexts[k][1]
+                guests = np.bincount(here, customers[k], len(contexts[k][0]))[here] + STRENGTH
+                guess[k] = (customers[k] - DISCOUNT * tables[k] + (STRENGTH + DISCOUNT * tables_of[k][here]) * base) / guests
+                total[k] += guess[k] * (sweep >= SWEEPS - AVERAGED)
+        self.levels = []
+        for k in range(DEPTH + 1):
+            seen = total[k] / AVERAGED
+            below = total[k - 1][parents[k]] / AVERAGED if k else np.full(len(seen), 1 / START)
+            # What a context leaves for unseen symbols is shared as its parent shares it.
+            rest = [np.maximum(1 - np.bincount(contexts[k][1], p, len(contexts[k][0])), 1e-12) for p in (seen, below)]
+            self.levels.append((levels[k], np.log10(seen), contexts[k][0], np.log10(rest[0] / rest[1])))
+
+    def log10(self, words: list[bytes]) -> np.ndarray:
+        """The log10 probability of each word's spelling, its end included."""
+        keys, word = symbols(words)
+        different, back = np.unique(keys, return_inverse=True)
+        value = np.full(len(different), -np.log10(START))
+        for k, (level, seen, contexts, rest) in enumerate(self.levels):
+            if len(level):
+                key = different & ((1 << SYMBOL_BITS * (k + 1)) - 1)
+                at, of = (np.minimum(np.searchsorted(a, x), len(a) - 1) for a, x in ((level, key), (contexts, key >> SYMBOL_BITS)))
+                value = np.where(level[at] == key, seen[at], value + np.where(contexts[of] == key >> SYMBOL_BITS, rest[of], 0))
+        return np.bincount(word, value[back], len(words))
