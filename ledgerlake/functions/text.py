@@ -22,6 +22,9 @@ WHITESPACE = (
 MISSING_ID = "NAN"
 MISSING_LABEL = "Nan"
 
+# A private-use character, which no text carries, to mark where a run of letters starts.
+RUN_MARK = "\ue000"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,15 +50,9 @@ def title_case(c: Column | str) -> Column:
     """Title case by runs: every run of letters gets an upper-case first letter and a
     lower-case rest; other characters are kept. 'e-commerce' gives 'E-Commerce',
     'b2b' gives 'B2B', which Spark's initcap does not do."""
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.array_join(cased, "")
+    # initcap starts a word at spaces only, so each run gets one before it for a moment.
+    apart = F.regexp_replace(_col(c), r"(\P{L})(\p{L})", f"$1{RUN_MARK} $2")
+    return F.replace(F.initcap(apart), F.lit(f"{RUN_MARK} "), F.lit(""))
 
 
 def normalize_label(c: Column | str) -> Column:

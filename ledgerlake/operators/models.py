@@ -8,17 +8,20 @@ distributed jobs.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.marts import dated, with_sub_category
+from ledgerlake.session import new_run_dir
 
 CUSTOMER_FEATURES = ["orders", "net_revenue", "avg_ticket", "avg_discount", "recency_days", "tenure_days"]
+PROFILE_LABELS = ["customer_segment", "customer_type", "region"]
+PROFILE_DAYS = ["days_since_first", "days_since_last"]
 
 
 def customer_features(gold: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -40,20 +43,32 @@ def holdout_flag(key: str, share: float = 0.2, seed: int = 7) -> F.Column:
 
 
 def churn_classifier(customers: DataFrame, gold: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Logistic regression of the stored churn flag on order history, trained on 80 % of
-    the customers with a known flag; every customer with orders gets a probability,
+    """Logistic regression of the stored churn flag on order history and profile (segment,
+    type, region and purchase dates), trained on 80 % of the customers with a known flag; every customer with orders gets a probability,
     and `held_out` marks those the model did not see (for accuracy checks)."""
-    feats = customer_features(gold, calendar).join(
-        customers.select("customer_id", "churn_flag"), "customer_id", "left")
+    as_of = F.lit(dated(gold, calendar).select(F.max("date").alias("d")).first()["d"])
+    profile = customers.select(
+        "customer_id", "churn_flag", *[F.coalesce(c, F.lit("Nan")).alias(c) for c in PROFILE_LABELS],
+        F.datediff(as_of, "first_purchase_date").cast("double").alias("days_since_first"),
+        F.datediff(as_of, "last_purchase_date").cast("double").alias("days_since_last"))
+    feats = customer_features(gold, calendar).join(profile, "customer_id", "left").na.fill("Nan", PROFILE_LABELS) \
+        .na.fill(0.0, [*CUSTOMER_FEATURES, *PROFILE_DAYS])
     labelled = feats.withColumn("label", F.when(F.col("churn_flag") == "1", 1.0)
                                 .when(F.col("churn_flag") == "0", 0.0))
     labelled = labelled.withColumn("held_out", holdout_flag("customer_id"))
+    codes = [f"{c}_code" for c in PROFILE_LABELS]
+    flags = [f"{c}_flags" for c in PROFILE_LABELS]
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=CUSTOMER_FEATURES, outputCol="raw_features", handleInvalid="keep"),
+        StringIndexer(inputCols=PROFILE_LABELS, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*CUSTOMER_FEATURES, *PROFILE_DAYS, *flags], outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(labelled.where(F.col("label").isNotNull() & ~F.col("held_out")))
-    scored = model.transform(labelled.na.fill(0.0, CUSTOMER_FEATURES))
+    # A fitted model holds on to its training session; the stored one can be sent to tasks.
+    path = f"{new_run_dir(gold.sparkSession, 'churn-model')}/model"
+    model.save(path)
+    scored = PipelineModel.load(path).transform(labelled)
     return scored.select(
         "customer_id", "churn_flag", vector_to_array("probability")[1].alias("churn_probability"),
         F.col("prediction").cast("int").cast("string").alias("predicted_flag"), "held_out")
@@ -77,12 +92,17 @@ def customer_kmeans_segments(gold: DataFrame, calendar: DataFrame, k: int = 4, s
 
 def monthly_demand_forecast(gold: DataFrame, products: DataFrame, calendar: DataFrame,
                             horizon: int = 3) -> DataFrame:
-    """Units per sub-category for the `horizon` months after the last month of history,
+    """Units per sub-category for the `horizon` months after the last month of the fact,
     from a least-squares linear trend per sub-category (regr_slope / regr_intercept
-    aggregates over one row per sub-category month), floored at 0."""
-    monthly = (dated(with_sub_category(gold, products), calendar)
+    aggregates over one row per sub-category month), floored at 0. From a sub-category's
+    first sale on, months without sales count as 0."""
+    sold = (dated(with_sub_category(gold, products), calendar)
                .groupBy("sub_category", F.trunc("date", "month").alias("month"))
                .agg(F.sum("quantity").cast("double").alias("units")))
+    last = F.lit(sold.select(F.max("month").alias("m")).first()["m"])
+    months = sold.groupBy("sub_category").agg(F.min("month").alias("first")) \
+        .select("sub_category", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    monthly = months.join(sold, ["sub_category", "month"], "left").na.fill(0.0, ["units"])
     t = (F.year("month") * 12 + F.month("month")).cast("double")
     fits = monthly.withColumn("t", t).groupBy("sub_category").agg(
         F.regr_slope("units", "t").alias("slope"), F.regr_intercept("units", "t").alias("intercept"),
@@ -98,7 +118,8 @@ def monthly_demand_forecast(gold: DataFrame, products: DataFrame, calendar: Data
 def order_anomaly_scores(gold: DataFrame, products: DataFrame) -> DataFrame:
     """Robust z-scores of each order's quantity, unit price and discount against its
     product's and its customer's orders (median and median absolute deviation from
-    approximate quantile summaries); the anomaly score is the largest absolute one."""
+    approximate quantile summaries); the anomaly score is the largest absolute one. Where
+    most orders share one value, the mean absolute deviation is the spread instead."""
     rows = with_sub_category(gold, products).select(
         "order_id", "product_id", "customer_id",
         F.col("quantity").cast("double").alias("quantity"),
@@ -110,10 +131,12 @@ def order_anomaly_scores(gold: DataFrame, products: DataFrame) -> DataFrame:
         med = df.groupBy(key).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"_med_{m}") for m in measures])
         dev = df.join(med, key).groupBy(key).agg(
             *[F.first(f"_med_{m}").alias(f"_med_{m}") for m in measures],
-            *[F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, 1000).alias(f"_mad_{m}") for m in measures])
+            *[F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, 1000).alias(f"_mad_{m}") for m in measures],
+            *[F.avg(F.abs(F.col(m) - F.col(f"_med_{m}"))).alias(f"_mean_{m}") for m in measures])
         z = df.join(dev, key)
         for m in measures:
-            spread = F.when(F.col(f"_mad_{m}") > 0, F.col(f"_mad_{m}") * 1.4826)
+            spread = F.when(F.col(f"_mad_{m}") > 0, F.col(f"_mad_{m}") * 1.4826) \
+                .when(F.col(f"_mean_{m}") > 0, F.col(f"_mean_{m}") * 1.2533)
             z = z.withColumn(f"z_{m}_{key.split('_')[0]}",
                              F.coalesce((F.col(m) - F.col(f"_med_{m}")) / spread, F.lit(0.0)))
         return z.drop(*[c for c in z.columns if c.startswith("_")])

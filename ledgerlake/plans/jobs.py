@@ -7,6 +7,8 @@ the cluster's shared work folder (`spark.checkpoint.dir`), never into the table
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,20 +94,27 @@ def latest_order_versions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- warehouse loads -----------------------------------------------------------------
 
+def _append_members(spark: SparkSession, folder: str, name: str, new_members: Callable) -> DataFrame:
+    """Append a dimension's new members to a warehouse on top of the stored one; returns them."""
+    wh = Warehouse(spark, f"{new_run_dir(spark, name)}/warehouse", seed=folder)
+    wh.write_load(name, new_members(_base(spark, folder), wh.read(name)), "feed")
+    return wh.read_load(name, "feed")
+
+
 def dim_customer_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_customer_load(_base(spark, folder), tables.stored_table(spark, folder, "dim_customer"))
+    return _append_members(spark, folder, "dim_customer", dimensions.dim_customer_load)
 
 
 def dim_product_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_product_load(_base(spark, folder), tables.stored_table(spark, folder, "dim_product"))
+    return _append_members(spark, folder, "dim_product", dimensions.dim_product_load)
 
 
 def dim_representative_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_representative_load(_base(spark, folder), tables.stored_table(spark, folder, "dim_representative"))
+    return _append_members(spark, folder, "dim_representative", dimensions.dim_representative_load)
 
 
 def dim_time_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_time_load(_base(spark, folder), tables.stored_table(spark, folder, "dim_time"))
+    return _append_members(spark, folder, "dim_time", dimensions.dim_time_load)
 
 
 def fact_order_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +168,16 @@ def export_gold_job(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.export_warehouse(wh, f"{run}/gold")
 
 
+def query_gold_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, name the relations, and ask in SQL what new and recurring customers bring."""
+    run = new_run_dir(spark, "gold-views")
+    wh = Warehouse(spark, f"{run}/warehouse", seed=folder)
+    silver = pipeline.clean_to_silver(spark, tables.sales_feed(spark, folder), f"{run}/silver")
+    build_warehouse(wh, silver, load_id="feed")
+    pipeline.register_views(spark, wh, silver)
+    return spark.sql(pipeline.RECURRENCE_REVENUE_SQL)
+
+
 def ingest_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     zone = RawZone(spark, f"{run}/raw", seed_registry=tables.landed_files(spark, folder))

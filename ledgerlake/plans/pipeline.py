@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import cleaning, dimensions, facts, marts, versions
-from ledgerlake.plans.warehouse import LOAD_COLUMN, Warehouse, build_warehouse
+from ledgerlake.operators import cleaning, dimensions, facts, marts, quality, versions
+from ledgerlake.plans.warehouse import LOAD_COLUMN, LoadRejected, Warehouse, build_warehouse
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
 
@@ -33,8 +33,8 @@ def clean_to_silver(spark: SparkSession, raw: DataFrame, path: str, fmt: str = "
 
 
 def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
-    """Run a load into two stops, as crashes would: once after three table writes and
-    once after all five but before the load is recorded."""
+    """Run a load into two stops, as crashes would: once half way into its fourth table
+    write and once after all five but before the load is recorded."""
     for stop_after in (3, 5):
         try:
             build_warehouse(wh, silver, load_id, stop_after=stop_after)
@@ -110,6 +110,11 @@ def load_batches_in_order(wh: Warehouse, feed: DataFrame) -> DataFrame:
         calendar=stored["dim_time"].unionByName(days.drop(LOAD_COLUMN)),
     )
     fact = fact.join(first_fact.select("order_id", LOAD_COLUMN), "order_id")
+    violations = quality.batch_key_violations({
+        name: rows.drop(LOAD_COLUMN) for name, rows in (("dim_customer", customers), ("dim_product", products),
+                                                        ("dim_representative", reps), ("dim_time", days), ("fact_order", fact))}).limit(20).collect()
+    if violations:
+        raise LoadRejected(f"key violations {[r.asDict() for r in violations]}")
     try:
         for name, new in (("dim_customer", customers), ("dim_product", products),
                           ("dim_representative", reps), ("dim_time", days), ("fact_order", fact)):
@@ -136,11 +141,31 @@ def gold_relations(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def register_views(spark: SparkSession, wh: Warehouse) -> list[str]:
-    """Make the gold relations queryable by name with spark.sql."""
-    for name, df in gold_relations(wh).items():
+def register_views(spark: SparkSession, wh: Warehouse, silver: DataFrame) -> list[str]:
+    """Make the staging view `base_limpa` (the newest order versions of the silver table)
+    and the gold relations queryable by name with spark.sql; earlier views are replaced."""
+    relations = {"base_limpa": versions.latest_order_versions(silver), **gold_relations(wh)}
+    for name, df in relations.items():
         df.createOrReplaceTempView(name)
-    return list(gold_relations(wh))
+    return list(relations)
+
+
+# What new and recurring customers bring, asked of the named relations alone.
+RECURRENCE_REVENUE_SQL = """
+WITH sales AS (SELECT customer_id, sum(net_revenue) AS net_revenue FROM fact_order GROUP BY customer_id),
+     staged AS (SELECT customer_id, count(*) AS base_orders FROM base_limpa GROUP BY customer_id)
+SELECT r.status_recorrencia,
+       count(*) AS customers,
+       sum(r.qtd_compras) AS orders,
+       cast(sum(s.net_revenue) AS decimal(22,2)) AS net_revenue,
+       cast(sum(s.net_revenue) AS double) / nullif(cast(max(k.faturamento_liquido_total) AS double), 0) AS revenue_share,
+       coalesce(sum(b.base_orders), 0) AS base_orders
+FROM view_customer_recurrence r
+JOIN sales s ON s.customer_id = r.customer_id
+LEFT JOIN staged b ON b.customer_id = r.customer_id
+CROSS JOIN view_kpis_gerais k
+GROUP BY r.status_recorrencia
+"""
 
 
 def export_warehouse(wh: Warehouse, out: str) -> DataFrame:
@@ -156,16 +181,22 @@ def export_warehouse(wh: Warehouse, out: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, feed: DataFrame, landed: DataFrame, root: str,
-                 seed: str | None = None, load_id: str = "etl") -> DataFrame:
+                 seed: str | None = None) -> DataFrame:
     """Land new files, clean every landed row into silver, load the warehouse, export
     the gold relations, and return the headline figures of the fact after the run.
-    Running it again on the same root lands, loads and adds nothing."""
+
+    The load is named after the files landed so far: running it again on the same root
+    lands, loads and adds nothing, and new files make a new load. A load that an earlier
+    run left unfinished is finished first, from the silver table that it was reading."""
+    wh = Warehouse(spark, f"{root}/warehouse", seed=seed)
+    for unfinished in wh.unfinished():
+        build_warehouse(wh, layers.scan_silver(spark, f"{root}/silver"), unfinished)
     zone = RawZone(spark, f"{root}/raw", seed_registry=landed)
     ingest_bronze(zone, feed)
     # Files landed by earlier runs are part of the raw zone those runs kept.
     earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     silver = clean_to_silver(spark, zone.rows().unionByName(earlier), f"{root}/silver")
-    wh = Warehouse(spark, f"{root}/warehouse", seed=seed)
-    build_warehouse(wh, silver, load_id)
+    names = zone.registry().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "landed_at"))).first()
+    build_warehouse(wh, silver, f"files-{names[0]}-{(names[1] or 0) & (2**64 - 1):016x}")
     export_warehouse(wh, f"{root}/gold").collect()
     return marts.sales_kpis(wh.read("fact_order").distinct())

@@ -3,10 +3,12 @@
 A warehouse is a folder of Parquet tables, optionally on top of a read-only seed
 folder that holds the tables an earlier system left behind. Every load writes its
 rows into a partition of its own (`load_id=<id>`) with dynamic partition overwrite,
-dimensions before the fact, and records itself in `load_log` last. A load that
+dimensions before the fact, having recorded its start in `load_starts`, and records
+itself in `load_log` last. A load that
 stopped part way is rerun with the same id: it compares against the tables without
 its own partition, so it recomputes exactly the same rows and ids and replaces
-whatever it had half written. A load already in the log appends nothing.
+whatever it had half written. Until then no other load may run, as its ids would clash
+with those half written. A load already in the log appends nothing.
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load_id"
 LOAD_LOG = "load_log"
+LOAD_STARTS = "load_starts"
 LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint")
 
 
 class LoadRejected(RuntimeError):
-    """A load found key violations in the rows it was about to write; nothing was written."""
+    """A load found key violations in its rows, or another load unfinished; nothing was written."""
 
 
 class Warehouse:
@@ -87,8 +90,12 @@ class Warehouse:
     def write_load(self, name: str, rows: DataFrame, load_id: str | list[str] | None = None) -> None:
         """Replace one load's partition of a relation (or, when `rows` carries its own
         load_id column, the partitions it names) and leave all others alone."""
+        if rows.isEmpty():
+            return  # Spark would store an empty file outside every partition
         if load_id is not None:
             rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id))
+        else:
+            rows = rows.repartition(LOAD_COLUMN)  # one file for each small load
         (rows.select(*schemas.TABLES[name].fieldNames(), LOAD_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_COLUMN).parquet(self.path(name)))
@@ -102,6 +109,17 @@ class Warehouse:
     def is_loaded(self, load_id: str) -> bool:
         return self.loads().where(F.col("load_id") == load_id).limit(1).count() > 0
 
+    def unfinished(self) -> list[str]:
+        """Loads that began to write and never finished: at most one, as others wait for it."""
+        if not path_exists(self.spark, self.path(LOAD_STARTS)):
+            return []
+        starts = self.spark.read.schema("load_id string").parquet(self.path(LOAD_STARTS))
+        return [r[0] for r in starts.distinct().join(self.loads(), LOAD_COLUMN, "left_anti").limit(2).collect()]
+
+    def record_start(self, load_id: str) -> None:
+        self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1) \
+            .write.mode("append").parquet(self.path(LOAD_STARTS))
+
     def record_loads(self, finished: DataFrame) -> None:
         """Append (load_id, fact_rows) rows to the load log with the finishing time."""
         (finished.select("load_id", F.localtimestamp().alias("finished_at"), F.col("fact_rows").cast("bigint"))
@@ -153,11 +171,14 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
                     stop_after: int | None = None) -> DataFrame:
     """Load a silver table into the warehouse as load `load_id` and return the fact rows
     it appended. Dimensions are written before the fact; rerunning the same load id
-    appends nothing. `stop_after` ends the load after that many table writes, as a
-    crash would (used to exercise restarts)."""
+    appends nothing. `stop_after` ends the load after that many table writes and half of
+    the next one, as a crash would (used to exercise restarts)."""
     if wh.is_loaded(load_id):
         log.info("load %s already finished; nothing to do", load_id)
         return wh.spark.createDataFrame([], schemas.FACT_ORDER)
+    waiting = [other for other in wh.unfinished() if other != load_id]
+    if waiting:
+        raise LoadRejected(f"load {load_id}: load {waiting[0]} is unfinished; run it again first")
     base = versions.latest_order_versions(silver).persist()
     plan = None
     try:
@@ -165,9 +186,12 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
         for rows in plan.new_rows.values():
             rows.persist()
         verify_load(wh, plan, load_id)
+        wh.record_start(load_id)
         order = ["dim_customer", "dim_product", "dim_representative", "dim_time", "fact_order"]
         for written, name in enumerate(order):
             if stop_after is not None and written >= stop_after:
+                half = F.pmod(F.xxhash64(schemas.TABLES[name].fieldNames()[0]), F.lit(2)) == 0
+                wh.write_load(name, plan.new_rows[name].where(half), load_id)
                 raise InterruptedError(f"load {load_id} stopped after {written} writes")
             wh.write_load(name, plan.new_rows[name], load_id)
         if stop_after is not None and stop_after >= len(order):

@@ -34,5 +34,8 @@ def stored_table(spark: SparkSession, folder: str, relation: str) -> DataFrame:
 
 
 def gold_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored order fact with replayed copies collapsed: the distinct rows."""
-    return stored_table(spark, folder, "fact_order").distinct()
+    """The stored order fact with replayed copies collapsed.
+
+    Rows of one order are copies, so one row per order is enough, and a report that
+    needs few columns reads and shuffles only those."""
+    return stored_table(spark, folder, "fact_order").dropDuplicates(["order_id"])

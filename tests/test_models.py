@@ -24,6 +24,7 @@ def test_churn_model_beats_guessing_on_held_out_customers(spark, folder):
     assert accuracy >= baseline - 0.02
     probs = [r.churn_probability for r in scored.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+    assert len({round(p, 3) for p in probs}) > 10  # a constant guess fails
 
 
 def test_forecast_equals_a_direct_least_squares_fit(spark, folder):
@@ -36,10 +37,11 @@ def test_forecast_equals_a_direct_least_squares_fit(spark, folder):
                .agg(F.sum("quantity").alias("units")).collect())
     got = {(r.sub_category, r.month.year * 12 + r.month.month): r.forecast_units
            for r in jobs.monthly_demand_forecast_job(spark, folder).collect()}
+    last = max(r.y * 12 + r.m for r in monthly)
     for sub in {r.sub_category for r in monthly}:
-        pts = sorted((r.y * 12 + r.m, float(r.units)) for r in monthly if r.sub_category == sub)
+        sold = {r.y * 12 + r.m: float(r.units) for r in monthly if r.sub_category == sub}
+        pts = [(m, sold.get(m, 0.0)) for m in range(min(sold), last + 1)]
         slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
-        last = pts[-1][0]
         for step in (1, 2, 3):
             assert got[(sub, last + step)] == pytest.approx(max(0.0, intercept + slope * (last + step)), rel=1e-6, abs=1e-6)
 
