@@ -16,6 +16,8 @@ from ledgerlake import schemas
 from ledgerlake.functions import money
 from ledgerlake.functions.parse import parse_decimal, parse_integer
 from ledgerlake.functions.text import strip
+from ledgerlake.operators.cleaning import clean_sales
+from ledgerlake.operators.versions import latest_order_versions
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -182,7 +184,28 @@ def audit_gold(raw: DataFrame, fact: DataFrame, products: DataFrame) -> DataFram
         orphans.alias("orphan_products"), (orphans == 0).alias("orphans_passed"))
 
 
-METRICS = ["gross_revenue", "net_revenue", "cost_of_goods_sold", "gross_profit", "net_income"]
+def trace_order_outcomes(raw: DataFrame, gold: DataFrame) -> DataFrame:
+    """What became of every order of the raw feed: already stored, rejected by cleaning,
+    dropped for lack of a representative, or loaded; and how its revenue in the feed
+    differs from the fact's. `gold` is the stored fact, one row per order."""
+    silver = clean_sales(raw)
+    feed = raw.groupBy(parse_integer("order_id").alias("order_id")) \
+        .agg(F.count(F.lit(1)).alias("feed_rows"), source_revenue(raw).alias("feed_revenue")).where("order_id is not null")
+    clean = silver.groupBy("order_id").agg(F.count(F.lit(1)).alias("clean_rows"))
+    gross = money.gross_revenue(money.exact("quantity", money.QUANTITY), money.exact("unit_price", money.PRICE))
+    newest = latest_order_versions(silver).select("order_id", "sales_rep", money.round_money(gross).alias("new_revenue"))
+    stored = gold.select("order_id", F.col("gross_revenue").alias("stored_revenue"), F.lit(True).alias("is_stored"))
+    outcome = (F.when(F.col("is_stored"), "stored").when(F.col("clean_rows").isNull(), "rejected")
+               .when(F.col("sales_rep").isNull(), "no_representative").otherwise("loaded"))
+    revenue = (F.when(F.col("outcome") == "stored", F.col("stored_revenue"))
+               .when(F.col("outcome") == "loaded", F.col("new_revenue")).otherwise(0).cast(money.TOTAL))
+    return (feed.join(clean, "order_id", "left").join(newest, "order_id", "left").join(stored, "order_id", "left")
+            .withColumn("outcome", outcome).withColumn("gold_revenue", revenue)
+            .select("order_id", "outcome", "feed_rows", F.coalesce("clean_rows", F.lit(0)).alias("clean_rows"),
+                    "feed_revenue", "gold_revenue", (F.col("feed_revenue") - F.col("gold_revenue")).cast(money.TOTAL).alias("gap")))
+
+
+METRICS = ["gross_revenue", "net_revenue","cost_of_goods_sold", "gross_profit", "net_income"]
 
 
 def fact_metric_drift(gold: DataFrame, products: DataFrame, rates: dict[str, str] | None = None) -> DataFrame:

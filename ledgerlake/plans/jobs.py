@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import approx, cleaning, dimensions, facts, marts, models, profiles, quality, versions
-from ledgerlake.plans import pipeline
+from ledgerlake.plans import maintenance, pipeline
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources import layers, tables
@@ -178,6 +178,30 @@ def query_gold_views_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(pipeline.RECURRENCE_REVENUE_SQL)
 
 
+def _warehouse_and_silver(spark: SparkSession, folder: str, job: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse on top of the stored one, and the cleaned feed."""
+    run = new_run_dir(spark, job)
+    silver = pipeline.clean_to_silver(spark, tables.sales_feed(spark, folder), f"{run}/silver")
+    return Warehouse(spark, f"{run}/warehouse", seed=folder), silver
+
+
+def apply_order_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders brought up to date with later versions in the feed; returns the fact."""
+    return maintenance.apply_order_corrections(*_warehouse_and_silver(spark, folder, "corrections"))
+
+
+def refresh_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with each customer's newest attributes."""
+    return maintenance.refresh_customers(*_warehouse_and_silver(spark, folder, "customers"))
+
+
+def repair_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, then mend the warehouse's keys; returns the repaired fact."""
+    wh, silver = _warehouse_and_silver(spark, folder, "repair")
+    build_warehouse(wh, silver, load_id="feed")
+    return maintenance.repair_warehouse(wh)
+
+
 def ingest_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "ingest")
     zone = RawZone(spark, f"{run}/raw", seed_registry=tables.landed_files(spark, folder))
@@ -307,6 +331,10 @@ def audit_gold_job(spark, folder):
                               _dim(spark, folder, "dim_product"))
 
 
+def trace_order_outcomes_job(spark, folder):
+    return quality.trace_order_outcomes(tables.sales_feed(spark, folder), _gold(spark, folder))
+
+
 def fact_metric_drift_job(spark, folder):
     return quality.fact_metric_drift(_gold(spark, folder), _dim(spark, folder, "dim_product"))
 

@@ -17,6 +17,7 @@ from ledgerlake.operators import cleaning, dimensions, facts, marts, quality, ve
 from ledgerlake.plans.warehouse import LOAD_COLUMN, LoadRejected, Warehouse, build_warehouse
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
+from ledgerlake.sources.feed import read_export_csv
 
 log = logging.getLogger(__name__)
 
@@ -189,14 +190,29 @@ def run_pipeline(spark: SparkSession, feed: DataFrame, landed: DataFrame, root:
     lands, loads and adds nothing, and new files make a new load. A load that an earlier
     run left unfinished is finished first, from the silver table that it was reading."""
     wh = Warehouse(spark, f"{root}/warehouse", seed=seed)
+    # Files landed by earlier runs are part of the raw zone those runs kept.
+    earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    _land_and_load(wh, feed, landed, root, earlier)
+    export_warehouse(wh, f"{root}/gold").collect()
+    return marts.sales_kpis(wh.read("fact_order").distinct())
+
+
+def _land_and_load(wh: Warehouse, feed: DataFrame, landed: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Finish a stopped load, land new files, clean all landed rows (and `earlier` ones)
+    and load them; returns the fact rows appended."""
+    spark = wh.spark
     for unfinished in wh.unfinished():
         build_warehouse(wh, layers.scan_silver(spark, f"{root}/silver"), unfinished)
     zone = RawZone(spark, f"{root}/raw", seed_registry=landed)
     ingest_bronze(zone, feed)
-    # Files landed by earlier runs are part of the raw zone those runs kept.
-    earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
-    silver = clean_to_silver(spark, zone.rows().unionByName(earlier), f"{root}/silver")
+    rows = zone.rows() if earlier is None else zone.rows().unionByName(earlier)
+    silver = clean_to_silver(spark, rows, f"{root}/silver")
     names = zone.registry().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "landed_at"))).first()
-    build_warehouse(wh, silver, f"files-{names[0]}-{(names[1] or 0) & (2**64 - 1):016x}")
-    export_warehouse(wh, f"{root}/gold").collect()
-    return marts.sales_kpis(wh.read("fact_order").distinct())
+    return build_warehouse(wh, silver, f"files-{names[0]}-{(names[1] or 0) & (2**64 - 1):016x}")
+
+
+def load_csv_exports(spark: SparkSession, exports: str, landed: DataFrame, root: str, seed: str | None = None) -> DataFrame:
+    """Load a folder of CSV exports: land the files whose names are not in `landed` or
+    landed by an earlier run on this root, clean them and load the warehouse in one batch.
+    Returns the fact rows appended; a second run on the same folder appends none."""
+    return _land_and_load(Warehouse(spark, f"{root}/warehouse", seed=seed), read_export_csv(spark, exports), landed, root)

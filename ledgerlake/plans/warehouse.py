@@ -14,9 +14,10 @@ with those half written. A load already in the log appends nothing.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlake import schemas
@@ -30,6 +31,8 @@ LOAD_COLUMN = "load_id"
 LOAD_LOG = "load_log"
 LOAD_STARTS = "load_starts"
 LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint")
+REPLACEMENTS = "replacements"
+REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string")
 
 
 class LoadRejected(RuntimeError):
@@ -47,18 +50,41 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _replacement(self, name: str) -> Row | None:
+        """The newest (number, folder) that took the place of a relation's first content."""
+        if not path_exists(self.spark, self.path(REPLACEMENTS)):
+            return None
+        made = self.spark.read.schema(REPLACEMENTS_SCHEMA).parquet(self.path(REPLACEMENTS))
+        return made.where(F.col("relation") == name).agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
+
+    def _rows_path(self, name: str) -> str:
+        replacement = self._replacement(name)
+        return self.path(replacement["folder"] if replacement else name)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Give a relation new content, which later loads add to. It is recorded after it is
+        written, so a stop leaves the old content in force. The old files stay."""
+        replacement = self._replacement(name)
+        folder = f"{name}_{uuid.uuid4().hex}"
+        if not rows.isEmpty():
+            (rows.select(*schemas.TABLES[name].fieldNames(), F.lit("replaced").alias(LOAD_COLUMN))
+             .write.partitionBy(LOAD_COLUMN).parquet(self.path(folder)))
+        self.spark.createDataFrame([(name, replacement["number"] + 1 if replacement else 1, folder)], REPLACEMENTS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.path(REPLACEMENTS))
+
     def _appended(self, name: str, schema: StructType) -> DataFrame | None:
-        if not path_exists(self.spark, self.path(name)):
+        path = self._rows_path(name)
+        if not path_exists(self.spark, path):
             return None
         with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
-        return self.spark.read.schema(with_load).parquet(self.path(name))
+        return self.spark.read.schema(with_load).parquet(path)
 
     def read(self, name: str, exclude_load: str | list[str] | None = None) -> DataFrame:
         """A relation: the seed table plus every load's rows (but those of the excluded
         load or loads)."""
         schema = schemas.TABLES[name]
         parts = []
-        if self.seed:
+        if self.seed and not self._replacement(name):
             parts.append(tables.stored_table(self.spark, self.seed, name))
         appended = self._appended(name, schema)
         if appended is not None:
@@ -98,7 +124,7 @@ class Warehouse:
             rows = rows.repartition(LOAD_COLUMN)  # one file for each small load
         (rows.select(*schemas.TABLES[name].fieldNames(), LOAD_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_COLUMN).parquet(self.path(name)))
+         .partitionBy(LOAD_COLUMN).parquet(self._rows_path(name)))
 
     def loads(self) -> DataFrame:
         """The finished loads."""
@@ -116,6 +142,12 @@ class Warehouse:
         starts = self.spark.read.schema("load_id string").parquet(self.path(LOAD_STARTS))
         return [r[0] for r in starts.distinct().join(self.loads(), LOAD_COLUMN, "left_anti").limit(2).collect()]
 
+    def require_finished_loads(self, but: str | None = None) -> None:
+        """Refuse to go on while a load (other than `but`) is unfinished."""
+        waiting = [load for load in self.unfinished() if load != but]
+        if waiting:
+            raise LoadRejected(f"load {waiting[0]} is unfinished; run it again first")
+
     def record_start(self, load_id: str) -> None:
         self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1) \
             .write.mode("append").parquet(self.path(LOAD_STARTS))
@@ -176,9 +208,7 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
     if wh.is_loaded(load_id):
         log.info("load %s already finished; nothing to do", load_id)
         return wh.spark.createDataFrame([], schemas.FACT_ORDER)
-    waiting = [other for other in wh.unfinished() if other != load_id]
-    if waiting:
-        raise LoadRejected(f"load {load_id}: load {waiting[0]} is unfinished; run it again first")
+    wh.require_finished_loads(but=load_id)
     base = versions.latest_order_versions(silver).persist()
     plan = None
     try:
