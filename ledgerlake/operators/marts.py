@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import TOTAL
-from ledgerlake.operators.ranking import at_most_counts, running_sum
+from ledgerlake.operators.ranking import with_running_sums
+from ledgerlake.sources.layers import staged
 
 
 def _sum(c: str) -> Column:
@@ -254,24 +255,34 @@ def rfm_scores(gold: DataFrame, calendar: DataFrame, levels: int = 5) -> DataFra
 
     With n customers, a customer's score is ceil(levels × c / n), c being the number of
     customers whose value is at most theirs (at least, for recency), so tied customers
-    share a score. The counts come from an exact distributed running sum."""
+    share a score. One running sum over the distinct values of all three measures gives
+    the counts. As scores rise with the value, the least value of each score is all that
+    is needed to score a customer: at most 3 × `levels` numbers, and no join on values
+    that many customers share."""
     rows = dated(gold, calendar)
     as_of = rows.select(F.max("date")).scalar()
-    per = rows.groupBy("customer_id").agg(
+    per = staged(rows.groupBy("customer_id").agg(
         F.datediff(as_of, F.max("date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
-        _sum("net_revenue").alias("monetary"))
-    n = per.select(F.count(F.lit(1))).scalar()
-    scored = at_most_counts(per, "frequency", "_cf")
-    scored = at_most_counts(scored, "monetary", "_cm")
-    scored = at_most_counts(scored, "recency_days", "_cr", at_least=True)
-
-    def score(c: str) -> Column:
-        return F.ceil(F.lit(levels) * F.col(c) / n).cast("int")
-
-    return scored.select("customer_id", "recency_days", "frequency", "monetary",
-                         score("_cr").alias("r_score"), score("_cf").alias("f_score"),
-                         score("_cm").alias("m_score"))
+        _sum("net_revenue").alias("monetary")), "customer-values")
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    values = (per.select(F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value.cast(TOTAL).alias("value"))
+                                             for name, value in measures.items()])).alias("v")).select("v.*")
+              .where(F.col("value").isNotNull()).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_n")))
+    counts = with_running_sums(values, [F.col("measure").asc(), F.col("value").asc()], {
+        name: F.when(F.col("measure") == name, F.col("_n")).otherwise(0) for name in measures})
+    at_most = F.coalesce(*[F.when(F.col("measure") == name, F.col(name)) for name in measures])
+    least = (counts.select("measure", "value", F.ceil(F.lit(levels) * at_most / F.lit(per.count())).cast("int").alias("score"))
+             .groupBy("measure", "score").agg(F.min("value").alias("least")).orderBy("score").collect())
+
+    def score(name: str) -> Column:
+        found = F.lit(0)
+        for row in least:
+            if row["measure"] == name:
+                found = F.when(measures[name] >= F.lit(row["least"]), F.lit(row["score"])).otherwise(found)
+        return found.alias(name)
+
+    return per.select("customer_id", "recency_days", "frequency", "monetary", *[score(name) for name in measures])
 
 
 RFM_SCORES_SQL = """
@@ -293,12 +304,10 @@ FROM per p, n
 def customer_concentration(gold: DataFrame) -> DataFrame:
     """Each customer's share of net revenue, their rank (net revenue descending, ties by
     id) and the cumulative share of ranks 1 to theirs."""
-    per = gold.groupBy("customer_id").agg(_sum("net_revenue").alias("net_revenue"))
+    per = staged(gold.groupBy("customer_id").agg(_sum("net_revenue").alias("net_revenue")), "customer-revenue")
     total = per.select(F.sum("net_revenue")).scalar()
-    ranked = running_sum(per, "net_revenue", F.lit(1), "rank", descending=True,
-                         tie_breakers=[F.col("customer_id").asc()])
-    ranked = running_sum(ranked, "net_revenue", F.col("net_revenue"), "_cum", descending=True,
-                         tie_breakers=[F.col("customer_id").asc()])
+    ranked = with_running_sums(per, [F.col("net_revenue").desc(), F.col("customer_id").asc()],
+                               {"rank": F.lit(1), "_cum": F.col("net_revenue")})
     return ranked.select(
         "customer_id", "net_revenue", _ratio(F.col("net_revenue"), total).alias("share"),
         F.col("rank").cast("bigint").alias("rank"), _ratio(F.col("_cum"), total).alias("cumulative_share"))

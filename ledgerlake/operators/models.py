@@ -115,6 +115,10 @@ def monthly_demand_forecast(gold: DataFrame, products: DataFrame, calendar: Data
                                                       F.col("mean_units"))).alias("forecast_units")))
 
 
+# A product's or customer's orders are dealt to this many tasks when they meet its medians.
+SHARES = 16
+
+
 def order_anomaly_scores(gold: DataFrame, products: DataFrame) -> DataFrame:
     """Robust z-scores of each order's quantity, unit price and discount against its
     product's and its customer's orders (median and median absolute deviation from
@@ -124,22 +128,26 @@ def order_anomaly_scores(gold: DataFrame, products: DataFrame) -> DataFrame:
         "order_id", "product_id", "customer_id",
         F.col("quantity").cast("double").alias("quantity"),
         F.col("unit_price").cast("double").alias("unit_price"),
-        F.col("discount_pct").cast("double").alias("discount_pct"))
+        F.col("discount_pct").cast("double").alias("discount_pct"),
+        F.pmod(F.xxhash64("order_id"), F.lit(SHARES)).cast("int").alias("_share"))
     measures = ["quantity", "unit_price", "discount_pct"]
 
+    def for_each_share(per_key: DataFrame) -> DataFrame:
+        return per_key.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
     def robust_z(df: DataFrame, key: str) -> DataFrame:
         med = df.groupBy(key).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"_med_{m}") for m in measures])
-        dev = df.join(med, key).groupBy(key).agg(
+        dev = df.join(for_each_share(med), [key, "_share"]).groupBy(key).agg(
             *[F.first(f"_med_{m}").alias(f"_med_{m}") for m in measures],
             *[F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, 1000).alias(f"_mad_{m}") for m in measures],
             *[F.avg(F.abs(F.col(m) - F.col(f"_med_{m}"))).alias(f"_mean_{m}") for m in measures])
-        z = df.join(dev, key)
+        z = df.join(for_each_share(dev), [key, "_share"])
         for m in measures:
             spread = F.when(F.col(f"_mad_{m}") > 0, F.col(f"_mad_{m}") * 1.4826) \
                 .when(F.col(f"_mean_{m}") > 0, F.col(f"_mean_{m}") * 1.2533)
             z = z.withColumn(f"z_{m}_{key.split('_')[0]}",
                              F.coalesce((F.col(m) - F.col(f"_med_{m}")) / spread, F.lit(0.0)))
-        return z.drop(*[c for c in z.columns if c.startswith("_")])
+        return z.drop(*[c for c in z.columns if c.startswith(("_med_", "_mad_", "_mean_"))])
 
     scored = robust_z(robust_z(rows, "product_id"), "customer_id")
     zs = [c for c in scored.columns if c.startswith("z_")]

@@ -15,6 +15,7 @@ from ledgerlake.functions import money
 from ledgerlake.functions.parse import parse_decimal, parse_integer, parse_timestamp
 from ledgerlake.functions.text import MISSING_TOKENS, normalize_id, normalize_label
 from ledgerlake.operators.cleaning import raw_rejection_reason, valid_amounts
+from ledgerlake.sources.layers import staged
 
 
 def _value_map(raw: DataFrame, cols: list[str], name: str, mapped: str, fn) -> DataFrame:
@@ -160,17 +161,25 @@ HISTORY_ATTRIBUTES = ["customer_segment", "customer_type", "region", "churn_flag
 def customer_history_scd2(silver: DataFrame) -> DataFrame:
     """A type-2 history of each customer's segment, type, region and churn flag: a new
     version starts whenever the tuple differs from the previous row's, rows taken by
-    order date, then tuple. Rows are first collapsed to distinct (customer, date,
-    tuple), so the window sees one row per change point, not one per order."""
-    tuple_order = [F.col(c).asc_nulls_last() for c in HISTORY_ATTRIBUTES]
-    points = silver.select("customer_id", "order_date", *HISTORY_ATTRIBUTES).distinct()
-    w = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc(), *tuple_order)
+    order date, then tuple.
+
+    Rows are compared within one month of a customer; what a month takes over from the
+    one before, and where the next version starts, come from one row per month. So no
+    task holds all rows of a large customer."""
+    month = ["customer_id", "_month"]
+    points = staged(silver.select("customer_id", "order_date", *HISTORY_ATTRIBUTES).distinct()
+                    .withColumn("_month", F.trunc("order_date", "month")), "history-points")
     current = F.struct(*HISTORY_ATTRIBUTES)
-    starts = (points.withColumn("_prev", F.lag(current).over(w))
-              .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(current))
-              .drop("_prev"))
-    nxt = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc(), *tuple_order)
-    return (starts.withColumn("valid_to", F.lead("order_date").over(nxt))
+    within = Window.partitionBy(*month).orderBy(F.col("order_date").asc(), *[F.col(c).asc_nulls_last() for c in HISTORY_ATTRIBUTES])
+    months = Window.partitionBy("customer_id").orderBy("_month")
+    rows = points.select("*", F.lag(current).over(within).alias("_before"), F.lead("order_date").over(within).isNull().alias("_closes"))
+    taken_over = rows.where("_closes").select(*month, F.lag(current).over(months).alias("_taken_over"))
+    starts = (rows.join(taken_over, month)
+              .where(~F.coalesce("_before", "_taken_over").eqNullSafe(current))
+              .select(*month, "order_date", *HISTORY_ATTRIBUTES, F.lead("order_date").over(within).alias("_next")))
+    later = (starts.groupBy(*month).agg(F.min("order_date").alias("_first"))
+             .select(*month, F.lead("_first").over(months).alias("_later")))
+    return (starts.join(later, month).withColumn("valid_to", F.coalesce("_next", "_later"))
             .select("customer_id", F.col("order_date").alias("valid_from"), *HISTORY_ATTRIBUTES,
                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
 

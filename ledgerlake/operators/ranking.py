@@ -1,11 +1,9 @@
-"""Exact running sums and ranks over a global order without a single-task window.
+"""Exact running sums over a global order without a single-task window.
 
-A window with no partition key moves every row into one task. Here the order is cut
-into value ranges first: range bounds come from `percentile_approx` (an array of
-`ranges - 1` numbers, the only thing brought to the driver), each range is summed on
-its own, the per-range totals (one row per range) give each
-range's offset, and a window partitioned by range finishes the job. The result is
-exact; only the balance of the ranges is approximate.
+A window with no partition key moves every row into one task. Here Spark first deals the
+rows into ranges of the order and stores them; each range is summed on its own, and the
+totals of the ranges before it (one row per range) are added. The result is exact, and
+the number of ranges follows the session's shuffle partitions.
 """
 
 from __future__ import annotations
@@ -13,46 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
-
-def _range_of(value: Column, bounds: Column) -> Column:
-    return F.size(F.filter(bounds, lambda b: b < value)).cast("int")
-
-
-def running_sum(df: DataFrame, sort_value: str, weight: Column, out: str, *,
-                descending: bool = False, tie_breakers: list[Column] | None = None,
-                ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Add `out` = Σ weight over all rows up to and including this one, in the order of
-    `sort_value` (a numeric column; descending if asked) and then `tie_breakers`.
-
-    Rows sharing a sort value fall into one range, so the order within them is settled
-    by the tie-breakers alone."""
-    key = F.col(sort_value).cast("double")
-    key = -key if descending else key
-    fractions = [i / ranges for i in range(1, ranges)]
-    found = df.select(F.percentile_approx(key, fractions, 1000)).first()[0] or []
-    bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))]) if found else F.array().cast("array<double>")
-    ranged = df.withColumn("_range", _range_of(key, bounds)).withColumn("_w", weight)
-    offsets = (ranged.groupBy("_range").agg(F.sum("_w").alias("_range_total"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_range_total").over(
-                       Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .select("_range", "_offset"))
-    order = [F.col(sort_value).desc() if descending else F.col(sort_value).asc()] + (tie_breakers or [])
-    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.join(offsets, "_range")
-            .withColumn(out, F.col("_offset") + F.sum("_w").over(local))
-            .drop("_range", "_w", "_offset"))
-
-
-def at_most_counts(values: DataFrame, value: str, out: str, *, at_least: bool = False,
-                   ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """For each row, how many rows have a value at most its own (or at least, if asked).
-
-    Rows are first collapsed to distinct values with their multiplicities, so a value
-    shared by many rows is one row of the running sum."""
-    counts = values.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_sum(counts, value, F.col("_n"), out, descending=at_least, ranges=ranges).drop("_n")
-    return values.join(cum, value)
+from ledgerlake.sources.layers import staged
+
+
+def with_running_sums(df: DataFrame, order: list[Column], weights: dict[str, Column]) -> DataFrame:
+    """Add a column for each of `weights`: its sum over all rows up to and including this
+    one in `order`, which must tell any two rows apart."""
+    rows = staged(df.select("*", *[w.alias(f"_of_{name}") for name, w in weights.items()])
+                  .repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("_range").agg(*[F.sum(f"_of_{name}").alias(f"_in_{name}") for name in weights])
+              .select("_range", *[F.coalesce(F.sum(f"_in_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}")
+                                  for name in weights]))
+    here = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(before, "_range").select(
+        *df.columns, *[(F.col(f"_before_{name}") + F.sum(f"_of_{name}").over(here)).alias(name) for name in weights])

@@ -29,6 +29,11 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_sales(tables.sales_feed(spark, folder))
 
 
+def _stored_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned feed, stored for reports that read it more than once."""
+    return layers.staged(_silver(spark, folder), "silver")
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_order_versions(_silver(spark, folder))
 
@@ -118,7 +123,7 @@ def dim_time_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_order_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    base = _base(spark, folder)
+    base = layers.staged(_base(spark, folder), "newest-versions")
     stored = _stored(spark, folder)
     return facts.fact_order_build(
         base,
@@ -374,7 +379,7 @@ def redelivered_files_job(spark, folder):
 
 
 def customer_attribute_conflicts_job(spark, folder):
-    return profiles.customer_attribute_conflicts(_base(spark, folder))
+    return profiles.customer_attribute_conflicts(layers.staged(_base(spark, folder), "newest-versions"))
 
 
 def customer_history_scd2_job(spark, folder):
@@ -382,11 +387,11 @@ def customer_history_scd2_job(spark, folder):
 
 
 def hot_customer_share_job(spark, folder):
-    return profiles.hot_customer_share(_silver(spark, folder))
+    return profiles.hot_customer_share(_stored_silver(spark, folder))
 
 
 def product_basket_pairs_job(spark, folder):
-    return profiles.product_basket_pairs(_silver(spark, folder))
+    return profiles.product_basket_pairs(_stored_silver(spark, folder))
 
 
 # --- estimates -----------------------------------------------------------------------

@@ -7,14 +7,15 @@ rerun on its own from the layer before it.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import cleaning, dimensions, facts, marts, quality, versions
-from ledgerlake.plans.warehouse import LOAD_COLUMN, LoadRejected, Warehouse, build_warehouse
+from ledgerlake.operators import cleaning, dimensions, facts, marts, versions
+from ledgerlake.plans.warehouse import LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, write_new_rows
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
 from ledgerlake.sources.feed import read_export_csv
@@ -43,91 +44,71 @@ def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
             log.info("%s", stop)
 
 
-def _delivery_id() -> F.Column:
-    """A path-safe load id for one delivery (source_file, landed_at)."""
-    return F.concat(F.lit("d"), F.substring(
-        F.sha2(F.concat_ws("|", F.col("source_file"), F.col("landed_at").cast("string")), 256), 1, 20))
-
-
-def load_batches_in_order(wh: Warehouse, feed: DataFrame) -> DataFrame:
+def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int = 64) -> DataFrame:
     """Load every delivery (source_file, landed_at) as its own batch, in order of
     landed_at then source_file; within a batch the latest version of an order wins,
     across batches the first. Returns every fact row appended.
 
-    The batches are not run one by one: the result of running them in order is computed
-    in one pass. Each delivery gets its sequence number; a member or order belongs to the
-    first batch that carries it (for orders, the first whose newest version names a
-    representative, since other batches drop it); new surrogate ids are numbered by
-    (batch, natural key) after the stored maximum, which equals numbering each batch
-    after the ids of the batches before it. Rows are written into one partition per
-    delivery, dimensions before facts, and every delivery is recorded in the load log;
-    deliveries already recorded are skipped, so a restart resumes after them."""
-    spark = wh.spark
-    deliveries = (feed.select("source_file", "landed_at").distinct()
-                  .withColumn(LOAD_COLUMN, _delivery_id()))
-    loaded = wh.loads().select(LOAD_COLUMN)
-    pending = deliveries.join(loaded, LOAD_COLUMN, "left_anti")
-    # One row per delivery: the sequence window is as large as the number of files.
-    ordered = pending.withColumn("_seq", F.row_number().over(Window.orderBy("landed_at", "source_file")))
-    ordered = ordered.persist()
-    pending_ids = [r[0] for r in ordered.select(LOAD_COLUMN).collect()]
-    if not pending_ids:
-        return spark.createDataFrame([], schemas.FACT_ORDER)
-    rows = feed.join(ordered.select("source_file", "landed_at", LOAD_COLUMN, "_seq"),
-                     ["source_file", "landed_at"])
-    typed = rows.select("_seq", LOAD_COLUMN, *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)]
-                        ).filter(cleaning.silver_filter()).distinct()
-    base = versions.first_per_key(typed, ["_seq", "order_id"], versions.version_order()).persist()
-    stored = {name: wh.read(name, exclude_load=pending_ids) for name in schemas.TABLES}
-    by_first_batch = [F.col("_seq").asc(), F.col("order_date").asc(), F.col("order_id").asc()]
-
-    customers = (versions.first_per_key(base, ["customer_id"], by_first_batch)
-                 .join(stored["dim_customer"].select("customer_id"), "customer_id", "left_anti"))
-    customers = customers.select(*dimensions.customer_columns(), LOAD_COLUMN)
-    products = (versions.first_per_key(base, ["product_id"], by_first_batch)
-                .join(stored["dim_product"].select("product_id"), "product_id", "left_anti"))
-    products = products.select("product_id", *schemas.PRODUCT_ATTRIBUTES, LOAD_COLUMN)
+    Up to `at_once` batches are written and recorded together before the next ones, with
+    the rows and ids that loading them one by one would give. A load that stopped is
+    finished first, with the deliveries it had taken on, and recorded deliveries are
+    skipped: a restart goes on at the first batch not loaded."""
+    deliveries = layers.staged(feed.select(*schemas.DELIVERY_COLUMNS).distinct(), "deliveries")
+    landing = [F.col("landed_at"), F.col("source_file")]
+    done = []
+    stopped = wh.unfinished()
+    while True:
+        if stopped:
+            load_id = stopped.pop()
+            wh.require_finished_loads(but=load_id)
+            if wh.deliveries().where(F.col(LOAD_COLUMN) == load_id).isEmpty():
+                raise LoadRejected(f"load {load_id} is unfinished; run it again first")
+        else:
+            loaded = wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi")
+            following = (deliveries.join(loaded, schemas.DELIVERY_COLUMNS, "left_anti").orderBy(*landing).limit(at_once)
+                         .withColumn("number", F.row_number().over(Window.orderBy(*landing))))
+            if following.isEmpty():
+                return wh.read_loads("fact_order", done)
+            load_id = f"deliveries-{uuid.uuid4().hex}"
+            wh.record_deliveries(load_id, following)
+        taken = wh.deliveries().where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
+        rows = feed.join(F.broadcast(taken), schemas.DELIVERY_COLUMNS)  # at most `at_once` deliveries
+        typed = (rows.select("number", *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)])
+                 .filter(cleaning.silver_filter()).distinct())
+        write_new_rows(wh, versions.first_per_key(typed, ["number", "order_id"], versions.version_order()), load_id, plan_batches)
+        done.append(load_id)
+
+
+def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
+    """What numbered batches add to each relation when loaded in order.
+
+    A member or order belongs to the first batch that carries it (for orders, the first
+    whose newest version names a representative, since other batches drop it). New
+    surrogate ids are numbered by batch and natural key after the stored maximum, which
+    equals numbering each batch after the ids of those before it."""
+    stored = {name: wh.read(name, exclude_load=load_id) for name in schemas.TABLES}
+    by_first_batch = [F.col("number").asc(), F.col("order_date").asc(), F.col("order_id").asc()]
+
+    def members(key: str, dim: DataFrame) -> DataFrame:
+        return versions.first_per_key(base, [key], by_first_batch).join(dim.select(key), key, "left_anti")
 
     def numbered(values: DataFrame, key: str, id_col: str, dim: DataFrame) -> DataFrame:
-        first = (values.groupBy(key).agg(F.min(F.struct("_seq", LOAD_COLUMN)).alias("_first"))
-                 .join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti"))
+        first = (values.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("number").alias("_first"))
+                 .join(dim.select(key), key, "left_anti"))
         start = dim.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
-        w = Window.orderBy(F.col("_first._seq"), F.col(key))
-        return first.select(key, (start + F.row_number().over(w)).cast("bigint").alias(id_col),
-                            F.col(f"_first.{LOAD_COLUMN}").alias(LOAD_COLUMN))
+        return first.select(key, (start + F.row_number().over(Window.orderBy("_first", key))).cast("bigint").alias(id_col))
 
-    reps = numbered(base.where(F.col("sales_rep").isNotNull()), "sales_rep", "rep_id", stored["dim_representative"])
+    customers = members("customer_id", stored["dim_customer"]).select(*dimensions.customer_columns())
+    products = members("product_id", stored["dim_product"]).select("product_id", *schemas.PRODUCT_ATTRIBUTES)
+    reps = numbered(base, "sales_rep", "rep_id", stored["dim_representative"]).select("rep_id", "sales_rep")
     days = numbered(base.withColumn("date", F.to_date("order_date")), "date", "time_id", stored["dim_time"])
-    days = days.select("time_id", "date", *[v.alias(k) for k, v in dimensions.calendar_parts(F.col("date")).items()],
-                       LOAD_COLUMN)
-
-    with_rep = base.where(F.col("sales_rep").isNotNull())
-    first_fact = (versions.first_per_key(with_rep, ["order_id"], [F.col("_seq").asc()])
-                  .join(stored["fact_order"].select("order_id"), "order_id", "left_anti"))
-    fact = facts.fact_order_build(
-        first_fact,
-        products=stored["dim_product"].unionByName(products.drop(LOAD_COLUMN)),
-        reps=stored["dim_representative"].unionByName(reps.select("rep_id", "sales_rep")),
-        calendar=stored["dim_time"].unionByName(days.drop(LOAD_COLUMN)),
-    )
-    fact = fact.join(first_fact.select("order_id", LOAD_COLUMN), "order_id")
-    violations = quality.batch_key_violations({
-        name: rows.drop(LOAD_COLUMN) for name, rows in (("dim_customer", customers), ("dim_product", products),
-                                                        ("dim_representative", reps), ("dim_time", days), ("fact_order", fact))}).limit(20).collect()
-    if violations:
-        raise LoadRejected(f"key violations {[r.asDict() for r in violations]}")
-    try:
-        for name, new in (("dim_customer", customers), ("dim_product", products),
-                          ("dim_representative", reps), ("dim_time", days), ("fact_order", fact)):
-            wh.write_load(name, new)
-        appended = wh.read_loads("fact_order", pending_ids)
-        counts = (appended.groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)).alias("fact_rows")))
-        wh.record_loads(ordered.select(LOAD_COLUMN).join(counts, LOAD_COLUMN, "left")
-                        .select(LOAD_COLUMN, F.coalesce("fact_rows", F.lit(0)).alias("fact_rows")))
-        return appended.drop(LOAD_COLUMN)
-    finally:
-        base.unpersist()
-        ordered.unpersist()
+    days = days.select("time_id", "date", *[v.alias(k) for k, v in dimensions.calendar_parts(F.col("date")).items()])
+    orders = (versions.first_per_key(base.where(F.col("sales_rep").isNotNull()), ["order_id"], [F.col("number").asc()])
+              .join(stored["fact_order"].select("order_id"), "order_id", "left_anti"))
+    fact = facts.fact_order_build(orders, products=stored["dim_product"].unionByName(products),
+                                  reps=stored["dim_representative"].unionByName(reps), calendar=stored["dim_time"].unionByName(days))
+    return LoadPlan(base, {"dim_customer": customers, "dim_product": products, "dim_representative": reps,
+                           "dim_time": days, "fact_order": fact})
 
 
 def gold_relations(wh: Warehouse) -> dict[str, DataFrame]:

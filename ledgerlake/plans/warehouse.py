@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 LOAD_COLUMN = "load_id"
 LOAD_LOG = "load_log"
 LOAD_STARTS = "load_starts"
+LOAD_DELIVERIES = "load_deliveries"
+LOAD_DELIVERIES_SCHEMA = schemas.schema("source_file string, landed_at timestamp_ntz, number int, load_id string")
 LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint")
 REPLACEMENTS = "replacements"
 REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string")
@@ -79,9 +82,8 @@ class Warehouse:
         with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
         return self.spark.read.schema(with_load).parquet(path)
 
-    def read(self, name: str, exclude_load: str | list[str] | None = None) -> DataFrame:
-        """A relation: the seed table plus every load's rows (but those of the excluded
-        load or loads)."""
+    def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
+        """A relation: the seed table plus every load's rows (but those of the excluded load)."""
         schema = schemas.TABLES[name]
         parts = []
         if self.seed and not self._replacement(name):
@@ -89,8 +91,7 @@ class Warehouse:
         appended = self._appended(name, schema)
         if appended is not None:
             if exclude_load is not None:
-                excluded = [exclude_load] if isinstance(exclude_load, str) else list(exclude_load)
-                appended = appended.where(~F.col(LOAD_COLUMN).isin(*excluded))
+                appended = appended.where(F.col(LOAD_COLUMN) != exclude_load)
             parts.append(appended.drop(LOAD_COLUMN))
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -107,22 +108,17 @@ class Warehouse:
         return appended.where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
 
     def read_loads(self, name: str, load_ids: list[str]) -> DataFrame:
-        """The rows some loads wrote into a relation, with their load_id."""
+        """The rows some loads wrote into a relation."""
         appended = self._appended(name, schemas.TABLES[name])
         if appended is None:
-            return self.spark.createDataFrame([], schemas.TABLES[name]).withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
-        return appended.where(F.col(LOAD_COLUMN).isin(*load_ids))
+            return self.spark.createDataFrame([], schemas.TABLES[name])
+        return appended.where(F.col(LOAD_COLUMN).isin(*load_ids)).drop(LOAD_COLUMN)
 
-    def write_load(self, name: str, rows: DataFrame, load_id: str | list[str] | None = None) -> None:
-        """Replace one load's partition of a relation (or, when `rows` carries its own
-        load_id column, the partitions it names) and leave all others alone."""
+    def write_load(self, name: str, rows: DataFrame, load_id: str) -> None:
+        """Replace one load's partition of a relation and leave all others alone."""
         if rows.isEmpty():
             return  # Spark would store an empty file outside every partition
-        if load_id is not None:
-            rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id))
-        else:
-            rows = rows.repartition(LOAD_COLUMN)  # one file for each small load
-        (rows.select(*schemas.TABLES[name].fieldNames(), LOAD_COLUMN)
+        (rows.select(*schemas.TABLES[name].fieldNames(), F.lit(load_id).alias(LOAD_COLUMN))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_COLUMN).parquet(self._rows_path(name)))
 
@@ -148,6 +144,16 @@ class Warehouse:
         if waiting:
             raise LoadRejected(f"load {waiting[0]} is unfinished; run it again first")
 
+    def deliveries(self) -> DataFrame:
+        """The deliveries that loads took on, numbered within their load in landing order."""
+        if not path_exists(self.spark, self.path(LOAD_DELIVERIES)):
+            return self.spark.createDataFrame([], LOAD_DELIVERIES_SCHEMA)
+        return self.spark.read.schema(LOAD_DELIVERIES_SCHEMA).parquet(self.path(LOAD_DELIVERIES))
+
+    def record_deliveries(self, load_id: str, deliveries: DataFrame) -> None:
+        (deliveries.select("source_file", "landed_at", "number", F.lit(load_id).alias(LOAD_COLUMN))
+         .write.mode("append").partitionBy(LOAD_COLUMN).parquet(self.path(LOAD_DELIVERIES)))
+
     def record_start(self, load_id: str) -> None:
         self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1) \
             .write.mode("append").parquet(self.path(LOAD_STARTS))
@@ -209,10 +215,17 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
         log.info("load %s already finished; nothing to do", load_id)
         return wh.spark.createDataFrame([], schemas.FACT_ORDER)
     wh.require_finished_loads(but=load_id)
-    base = versions.latest_order_versions(silver).persist()
+    return write_new_rows(wh, versions.latest_order_versions(silver), load_id, plan_load, stop_after)
+
+
+def write_new_rows(wh: Warehouse, base: DataFrame, load_id: str, planned: Callable[[Warehouse, DataFrame, str], LoadPlan],
+                   stop_after: int | None = None) -> DataFrame:
+    """Plan what the base rows add, check its keys, write it and record the load; returns
+    the fact rows appended."""
+    base = base.persist()
     plan = None
     try:
-        plan = plan_load(wh, base, load_id)
+        plan = planned(wh, base, load_id)
         for rows in plan.new_rows.values():
             rows.persist()
         verify_load(wh, plan, load_id)

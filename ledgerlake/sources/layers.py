@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from ledgerlake import schemas
+from ledgerlake.session import new_run_dir
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -52,6 +53,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result in the shared work folder and read it back, so that
+    several uses, and tasks repeated after a lost executor, compute it only once."""
+    path = write_table(df, f"{new_run_dir(df.sparkSession, name)}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a stored table back with declared types, columns bound by name."""
     if fmt == "parquet":

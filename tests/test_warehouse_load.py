@@ -149,18 +149,47 @@ def batches_one_by_one(spark, run_dir, raw):
     return wh, appended
 
 
-def test_batches_in_order_equal_loading_one_by_one(spark, run_dir):
+def four_deliveries(spark):
     day = dt.datetime(2025, 1, 2)
-    raw = (feed(spark, BATCH_2, "b.csv", day + dt.timedelta(hours=1))
-           .unionByName(feed(spark, BATCH_1, "a.csv", day))
-           .unionByName(feed(spark, BATCH_2[:1], "b.csv", day + dt.timedelta(hours=5)))
-           .unionByName(feed(spark, [("7", "2024-07-03", "C4", "1", "P1", "Smartphones", "Cy", "1", "5.00", "0")],
-                             "c.csv", day + dt.timedelta(hours=2))))
+    return (feed(spark, BATCH_2, "b.csv", day + dt.timedelta(hours=1))
+            .unionByName(feed(spark, BATCH_1, "a.csv", day))
+            .unionByName(feed(spark, BATCH_2[:1], "b.csv", day + dt.timedelta(hours=5)))
+            .unionByName(feed(spark, [("7", "2024-07-03", "C4", "1", "P1", "Smartphones", "Cy", "1", "5.00", "0")],
+                              "c.csv", day + dt.timedelta(hours=2))))
+
+
+def contents(wh):
+    return {name: sorted(map(tuple, wh.read(name).collect()), key=str) for name in schemas.TABLES}
+
+
+def test_batches_in_order_equal_loading_one_by_one(spark, run_dir, at_once=3):
+    raw = four_deliveries(spark)
     wh = Warehouse(spark, f"{run_dir}/set")
-    got = pipeline.load_batches_in_order(wh, raw).collect()
+    got = pipeline.load_batches_in_order(wh, raw, at_once).collect()
     ref_wh, want = batches_one_by_one(spark, run_dir, raw)
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
-    for name in schemas.TABLES:
-        assert sorted(map(tuple, wh.read(name).collect()), key=str) == \
-            sorted(map(tuple, ref_wh.read(name).collect()), key=str)
-    assert pipeline.load_batches_in_order(wh, raw).count() == 0
+    assert contents(wh) == contents(ref_wh)
+    assert pipeline.load_batches_in_order(wh, raw, at_once).count() == 0
+
+
+def test_stopped_batches_go_on_at_the_first_one_not_loaded(spark, run_dir, monkeypatch):
+    raw = four_deliveries(spark)
+    whole = Warehouse(spark, f"{run_dir}/whole")
+    pipeline.load_batches_in_order(whole, raw)
+    wh, write, written = Warehouse(spark, f"{run_dir}/stopped"), Warehouse.write_load, []
+
+    def failing(self, name, rows, load_id):
+        if len(written) == 8:  # the fourth relation of the second batch
+            raise InterruptedError
+        written.append(load_id)
+        write(self, name, rows, load_id)
+
+    monkeypatch.setattr(Warehouse, "write_load", failing)
+    with pytest.raises(InterruptedError):
+        pipeline.load_batches_in_order(wh, raw, at_once=1)
+    assert [r.load_id for r in wh.loads().collect()] == [written[0]]
+    monkeypatch.undo()
+    pipeline.load_batches_in_order(wh, raw, at_once=1)
+    assert contents(wh) == contents(whole)
+    assert wh.loads().where(F.col("load_id") == written[-1]).count() == 1  # finished, not begun anew
+    assert wh.loads().count() == 4
