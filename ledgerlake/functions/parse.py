@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import null_if_missing, strip
+from ledgerlake.functions.text import strip
 
 # Integer text: an optional sign and ASCII digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -21,7 +21,8 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def _trimmed(c: Column | str) -> Column:
-    return strip(null_if_missing(F.col(c) if isinstance(c, str) else c))
+    # Missing-value tokens need no check of their own: none has the form of a number or date.
+    return strip(F.col(c) if isinstance(c, str) else c)
 
 
 def parse_integer(c: Column | str) -> Column:
@@ -41,15 +42,4 @@ def parse_timestamp(c: Column | str) -> Column:
     timestamp without time zone; day-first dates, impossible days and words give NULL.
     The result does not depend on the session time zone."""
     s = _trimmed(c)
-    parts = F.split(s, r"[- :]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    hour = F.coalesce(part(4), F.lit(0))
-    minute = F.coalesce(part(5), F.lit(0))
-    second = F.coalesce(part(6), F.lit(0))
-    return F.when(
-        s.rlike(TIMESTAMP_TEXT) & (hour < 24) & (minute < 60) & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second.cast("decimal(8,6)")),
-    )
+    return F.when(s.rlike(TIMESTAMP_TEXT), s.try_cast("timestamp_ntz"))

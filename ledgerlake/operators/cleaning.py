@@ -48,7 +48,8 @@ def valid_amounts(quantity: Column | str = "quantity", unit_price: Column | str
                   discount_pct: Column | str = "discount_pct") -> Column:
     """quantity > 0, unit_price >= 0 and 0 <= discount_pct <= 1; NULL and NaN fail."""
     q, p, d = (F.col(c) if isinstance(c, str) else c for c in (quantity, unit_price, discount_pct))
-    rule = (q > 0) & (p >= 0) & (d >= 0) & (d <= 1) & ~F.isnan(q) & ~F.isnan(p) & ~F.isnan(d)
+    # Each use of a value parses its text again below the projection. NaN counts as above 1.
+    rule = (F.nanvl(q, F.lit(-1.0)) > 0) & (F.nanvl(p, F.lit(-1.0)) >= 0) & (d >= 0) & (d <= 1)
     return F.coalesce(rule, F.lit(False))
 
 
