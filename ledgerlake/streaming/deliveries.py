@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions import money
@@ -28,6 +28,7 @@ from ledgerlake.sources.bronze import RawZone
 from ledgerlake.sources.paths import path_exists
 
 BATCH = "batch_id"
+KEPT_SCHEMA = schemas.schema("_month string, _key string")
 DELIVERY = ["landed_at", "source_file"]
 
 
@@ -77,10 +78,11 @@ class BatchState:
         df = self.spark.read.schema(full).parquet(self.path(name))
         return df.where(F.col(BATCH) < before) if before is not None else df
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write(self, name: str, df: DataFrame, batch_id: int, *within: str) -> None:
+        """Replace a micro-batch's part of a table, itself cut by the columns `within`."""
         (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path(name)))
+         .partitionBy(BATCH, *within).parquet(self.path(name)))
 
 
 def cleaned(raw: DataFrame) -> DataFrame:
@@ -90,26 +92,27 @@ def cleaned(raw: DataFrame) -> DataFrame:
 
 
 def row_key() -> F.Column:
-    """An exact text key of the 25 cleaned columns (NULL fields left out)."""
-    return F.to_json(F.struct(*schemas.FEED_COLUMNS))
+    """A SHA-256 key of the 25 cleaned columns (NULL fields left out)."""
+    return F.sha2(F.to_json(F.struct(*schemas.FEED_COLUMNS)), 256)
 
 
 def first_occurrences(state: BatchState, raw: DataFrame, batch_id: int) -> DataFrame:
     """Cleaned rows of this micro-batch that repeat no row kept before, each once, with
-    the first delivery carrying it; records them as kept."""
-    rows = cleaned(raw).withColumn("_key", row_key())
-    first = (rows.groupBy("_key").agg(F.min(F.struct(*DELIVERY, *schemas.FEED_COLUMNS)).alias("r"))
-             .select("_key", "r.*"))
-    kept_before = state.read("kept", _kept_schema(), before=batch_id).select("_key")
-    new = first.join(kept_before, "_key", "left_anti").persist()
-    state.write("kept", new.select("_key"), batch_id)
+    the first delivery carrying it; records them as kept.
+
+    Kept keys are stored by order month, as equal rows share it: a micro-batch reads back
+    only the months that it has orders of."""
+    rows = cleaned(raw).select("*", row_key().alias("_key"), F.date_format("order_date", "yyyy-MM").alias("_month"))
+    first = (rows.groupBy("_month", "_key").agg(F.min(F.struct(*DELIVERY, *schemas.FEED_COLUMNS)).alias("r"))
+             .select("_month", "_key", "r.*")).persist()
+    months = [r["_month"] for r in first.select("_month").distinct().collect()]
+    kept_before = state.read("kept", KEPT_SCHEMA, before=batch_id).where(F.col("_month").isin(*months)).drop(BATCH)
+    new = first.join(kept_before, ["_month", "_key"], "left_anti").persist()
+    state.write("kept", new.select("_month", "_key"), batch_id, "_month")
+    first.unpersist()
     return new
 
 
-def _kept_schema() -> StructType:
-    return StructType([StructField("_key", StringType())])
-
-
 def streaming_ingest(spark: SparkSession, feed: DataFrame, landed: DataFrame, root: str, waves: int = 3) -> DataFrame:
     """Land deliveries continuously: each file name once (the registry and the rows are
     the raw zone's), surviving restarts; returns the raw zone's rows."""
@@ -143,37 +146,35 @@ def _with_bucket() -> StructType:
     return StructType(schemas.SILVER_SCHEMA.fields + [StructField("_bucket", IntegerType())])
 
 
+def upsert_orders(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, buckets: int = 64) -> None:
+    """Merge a micro-batch's best row per order with the stored one for that order, and
+    replace the state table's hash buckets that the batch touches.
+
+    The merged buckets are stored before the state is touched. A replayed micro-batch uses
+    them again, since a stop may have left the state without some of its buckets."""
+    state, merged = f"{root}/state", f"{root}/merged/{batch_id}"
+    if not path_exists(spark, f"{merged}/_SUCCESS"):
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+        newest = versions.latest_order_versions(cleaned(batch).drop(*DELIVERY)).withColumn("_bucket", bucket)
+        if path_exists(spark, state):
+            touched = spark.read.schema(_with_bucket()).parquet(state).join(newest.select("_bucket").distinct(), "_bucket", "left_semi")
+            newest = versions.first_per_key(touched.unionByName(newest), ["order_id"], versions.version_order())
+        newest.write.mode("overwrite").parquet(merged)
+    (spark.read.schema(_with_bucket()).parquet(merged)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(state))
+
+
 def streaming_latest_order_state(spark: SparkSession, feed: DataFrame, root: str, waves: int = 3,
                                  buckets: int = 64) -> DataFrame:
-    """Keep the newest version of every order as rows arrive: each micro-batch's best
-    row per order is merged with the stored one for that order, and the state table's
-    hash buckets that the batch touches are rewritten (an upsert by order_id)."""
-    state_path, staging = f"{root}/state", f"{root}/staging"
-
-    def bucket() -> F.Column:
-        return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = versions.latest_order_versions(cleaned(batch).drop(*DELIVERY)).withColumn("_bucket", bucket())
-        if path_exists(spark, state_path):
-            current = spark.read.schema(_with_bucket()).parquet(state_path)
-            touched = incoming.select("_bucket").distinct()
-            current = current.join(touched, "_bucket", "left_semi")
-            merged = versions.first_per_key(current.unionByName(incoming), ["order_id"], versions.version_order())
-        else:
-            merged = incoming
-        step = f"{staging}/{batch_id}"
-        merged.write.mode("overwrite").parquet(step)
-        (spark.read.schema(_with_bucket()).parquet(step)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(state_path))
-
+    """Keep the newest version of every order as rows arrive (an upsert by order_id)."""
     for arrive in replay_into(feed, f"{root}/landing", waves):
         arrive()
         run_until_idle(lambda: read_deliveries(spark, f"{root}/landing").writeStream
-                       .foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
+                       .foreachBatch(lambda batch, batch_id: upsert_orders(spark, root, batch, batch_id, buckets))
+                       .option("checkpointLocation", f"{root}/checkpoint")
                        .trigger(availableNow=True).start())
-    return spark.read.schema(schemas.SILVER_SCHEMA).parquet(state_path).select(*schemas.FEED_COLUMNS)
+    return spark.read.schema(schemas.SILVER_SCHEMA).parquet(f"{root}/state").select(*schemas.FEED_COLUMNS)
 
 
 def streaming_running_kpis(spark: SparkSession, feed: DataFrame, root: str, waves: int = 3) -> DataFrame:

@@ -82,3 +82,16 @@ def test_running_kpis_and_watermark_match_a_replay(spark, small, run_dir):
             for r in deliveries.streaming_daily_revenue_watermark(spark, feed, f"{run_dir}/w").collect()}
     expect = {d: (v[0], v[1].quantize(Decimal("0.01"), ROUND_HALF_UP), v[2]) for d, v in want_days.items() if v[0] > 0}
     assert days == expect
+
+
+def test_replayed_upsert_restores_buckets_lost_in_a_stop(spark, data_dir, run_dir):
+    feed = tables.sales_feed(spark, str(data_dir / "sf0.001"))
+    state = lambda: spark.read.parquet(f"{run_dir}/state").select("order_id", "order_date", "_bucket")
+    deliveries.upsert_orders(spark, run_dir, feed, 0, buckets=4)
+    whole = sorted(map(tuple, state().collect()))
+    left = spark.createDataFrame(spark.read.parquet(f"{run_dir}/state").where("_bucket > 1").collect(),
+                                 spark.read.parquet(f"{run_dir}/state").schema)
+    left.write.mode("overwrite").partitionBy("_bucket").parquet(f"{run_dir}/state")
+    assert len(state().collect()) < len(whole)
+    deliveries.upsert_orders(spark, run_dir, feed.limit(0), 0, buckets=4)
+    assert sorted(map(tuple, state().collect())) == whole
