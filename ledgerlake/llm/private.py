@@ -99,9 +99,7 @@ class Pseudonyms:
         digits = re.sub("[^0-9]", "", value)
         if kind == "card":
             body = self.text(digits[:-1], kind)
-            # The check digit moves with the number, so a valid one stays valid and an invalid one invalid.
-            check = (int(digits[-1]) - _luhn(digits[:-1]) + _luhn(body)) % 10
-            return _fill(value, f"{body}{check}")
+            return _fill(value, f"{body}{_luhn(body)}")
         if kind == "ssn":
             while True:
                 digits = self.text(digits, kind)
@@ -154,30 +152,34 @@ def _valid(kind: str, value: str) -> bool:
     if kind == "iban":
         plain = value.replace(" ", "")
         return 15 <= len(plain) <= 34 and _mod97(plain[4:] + plain[:4]) == 1
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", value)
+        return _luhn(digits[:-1]) == int(digits[-1])
     return kind != "ssn" or _ssn(value.replace("-", ""))
 
 
 def replace_private(text: str, pseudonyms: Pseudonyms) -> tuple[str, Counter]:
     """The text with pseudonyms, and how many values of each kind it had."""
     found: Counter = Counter()
-
-    def swap(match: re.Match) -> str:
+    parts, done, at = [], 0, 0
+    while match := PATTERN.search(text, at):
         kind, value = match.lastgroup, match[0]
         if not _valid(kind, value):
-            return value
+            at = match.start() + 1  # a valid value may begin within an invalid one
+            continue
         found[kind] += 1
-        return pseudonyms.of(kind, value)
-
-    return PATTERN.sub(swap, text), found
+        parts += text[done:match.start()], pseudonyms.of(kind, value)
+        done = at = match.end()
+    return "".join(parts) + text[done:], found
 
 
 def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, text, one count per kind of value replaced).
 
-    Card-like numbers of 13 to 19 digits are replaced whether or not their check digit is
-    right, as a mistyped number is still personal. Null texts stay null with counts of 0;
-    repeated rows give repeated results; an empty table gives an empty result. Keep `key`
-    secret and unchanged while documents must stay linked."""
+    Numbers of 13 to 19 digits are cards only if their check digit is right; others, such as
+    order numbers and timestamps, stay. Null texts stay null with counts of 0; repeated rows
+    give repeated results; an empty table gives an empty result. Keep `key` secret and
+    unchanged while documents must stay linked."""
     def run(batches):
         pseudonyms = Pseudonyms(hashlib.blake2b(key.encode()).digest())
         for batch in batches:

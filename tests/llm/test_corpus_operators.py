@@ -173,6 +173,15 @@ def test_pseudonyms_keep_formats_and_links():
     assert re.sub(r"\D", "", out.split(" +1 ")[1][:14]) == out.split()[5].replace("-", "")
 
 
+def test_only_numbers_with_a_right_check_digit_are_cards():
+    names = private.Pseudonyms(b"key")
+    # Made-up numbers: a mistyped card, a timestamp, an order number.
+    text = "4111111111111112 4111-1111-1111-1112 1722345678901 order 1234567890123456789"
+    assert private.replace_private(text, names) == (text, Counter())
+    out, found = private.replace_private("1234 4111 1111 1111 1111", names)
+    assert found == Counter(card=1) and out.startswith("1234 ") and "4111 1111 1111 1111" not in out
+
+
 def test_url_rules_and_host_words(spark):
     html = "<p>cheap pills free free bets news</p>" * 20
     pages = [(1, "https://www.Example.com/en/1?x=://", html), (2, "http://cheappills.example.com/en/2", html), (3, "http://a.net/es/", html),
