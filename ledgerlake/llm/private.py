@@ -34,7 +34,8 @@ PATTERN = re.compile(r"""
 | (?P<phone>(?<![0-9+(])(?:\+[0-9]{1,3}[\ .-]?)?(?:\([0-9]{2,4}\)[\ .-]?|[0-9]{3}[\ .-])[0-9]{3}[\ .-][0-9]{4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[\ .-]?[0-9]{2,4}){3,4}(?![0-9]))
 | (?P<card>(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\ -][0-9]{4}){3})(?![0-9]))
 """, re.VERBOSE)
-CANDIDATE = re.compile(r"[0-9@]")
+# Each value has a digit, an @ or the start of a key.
+CANDIDATE = re.compile(r"[0-9@]|AKIA|gh[pousr]_|sk[-_]")
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
@@ -91,7 +92,10 @@ class Pseudonyms:
             return ".".join(map(str, self.permute(number, 2**32, kind).to_bytes(4, "big")))
         if kind == "date":
             day = datetime.date.fromordinal(FIRST_DAY + self.permute(_date(value).toordinal() - FIRST_DAY, DAYS, kind))
-            return day.isoformat() if value[4] == "-" else value[2].join([f"{day.day:02}", f"{day.month:02}", f"{day.year}"])
+            if value[4] == "-":
+                return day.isoformat()
+            first, second = (day.month, day.day) if _month_first(value) else (day.day, day.month)
+            return value[2].join([f"{first:02}", f"{second:02}", f"{day.year}"])
         if kind == "iban":
             plain = value.replace(" ", "")
             body = self.text(plain[4:], kind)
@@ -130,11 +134,17 @@ def _mod97(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text)) % 97
 
 
+def _month_first(value: str) -> bool:
+    """Whether a date such as 12/31/2024 can't start with its day."""
+    return int(value[3:5]) > 12
+
+
 def _date(value: str) -> datetime.date | None:
     try:
         if value[4] == "-":
             return datetime.date.fromisoformat(value)
-        return datetime.date(int(value[6:]), int(value[3:5]), int(value[:2]))
+        first, second, year = int(value[:2]), int(value[3:5]), int(value[6:])
+        return datetime.date(year, first, second) if _month_first(value) else datetime.date(year, second, first)
     except ValueError:
         return None
 
@@ -187,7 +197,7 @@ def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
             for text in batch.column(1):
                 text, found = text.as_py(), Counter()
                 if text and CANDIDATE.search(text):
-                    # Values never span lines, and lines without digits or @ have none.
+                    # Values never span lines, and most lines have none.
                     lines = text.split("\n")
                     for i, line in enumerate(lines):
                         if CANDIDATE.search(line):

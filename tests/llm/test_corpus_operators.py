@@ -182,6 +182,25 @@ def test_only_numbers_with_a_right_check_digit_are_cards():
     assert found == Counter(card=1) and out.startswith("1234 ") and "4111 1111 1111 1111" not in out
 
 
+def test_keys_without_digits_are_replaced(spark):
+    # Made-up keys.
+    keys = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "abcdefghijklmnopqr" * 2, "sk-" + "abcdefghijklmnopqrstuvwx"]
+    lines = [*keys, "the key is " + keys[0] + " for now", "plain words"]
+    rows = private.pseudonymised(spark.createDataFrame([(1, "\n".join(lines)), *enumerate(lines, 2)], "doc_id long, text string"), "k").collect()
+    got = {r.doc_id: (r.text, r.n_secret) for r in rows}
+    assert [got[i][1] for i in range(1, 7)] == [4, 1, 1, 1, 1, 0] and got[6][0] == "plain words"
+    assert not any(key in text for text, _ in got.values() for key in keys)
+
+
+def test_dates_keep_the_order_of_day_and_month():
+    names = private.Pseudonyms(b"key")
+    iso = private.replace_private("2024-12-31", names)[0]
+    year, month, day = iso.split("-")
+    # The last one is no date in either order.
+    out, found = private.replace_private("12/31/2024 31.12.2024 31/31/2024", names)
+    assert out == f"{month}/{day}/{year} {day}.{month}.{year} 31/31/2024" and found == Counter(date=2)
+
+
 def test_url_rules_and_host_words(spark):
     html = "<p>cheap pills free free bets news</p>" * 20
     pages = [(1, "https://www.Example.com/en/1?x=://", html), (2, "http://cheappills.example.com/en/2", html), (3, "http://a.net/es/", html),
