@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import WHITE_SPACE, corpus_table, stored
+from ledgerlake.llm.tables import WHITE_SPACE, chosen, corpus_table, numbered, stored
 
 BLOCK_CHARS = 8192
 
@@ -61,32 +61,40 @@ def document_names(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFram
         level += 1
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per document: the document that stays for its text, and the group's size.
+def _texts(docs: DataFrame, row: Column, doc_id: Column, text: Column) -> DataFrame:
+    body = F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    return docs.select(row.alias("row"), doc_id.alias("doc_id"), F.coalesce(F.length(text), F.lit(0)).alias("chars"), body.alias("body"))
 
-    Texts are equal if they are after deleting white space; null counts as empty. The
-    longest original text stays, then the smallest id. Rows repeated under one id are
-    documents of their own, of which one stays. An empty table gives an empty result."""
-    body = F.translate(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")
-    # The row number is stored with the document's facts, so it never changes later.
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                               F.coalesce(F.length(text_col), F.lit(0)).alias("chars"), body.alias("body")),
-                   "dedup-texts")
+
+def _copies(texts: DataFrame, block_chars: int) -> DataFrame:
+    """(row, doc_id, keep_id, group_size, kept, text_sha256) for texts with fixed row numbers."""
     facts = texts.select("row", "doc_id", "chars", F.sha2("body", 256).alias("text_sha256"))
     named = stored(facts.join(document_names(texts, block_chars), "row"), "document-names")
     best = F.struct(F.col("chars"), -F.col("doc_id"), -F.col("row"))
     groups = named.groupBy("level", "name").agg(
         F.max_by(F.struct("doc_id", "row"), best).alias("keep"), F.count(F.lit(1)).alias("group_size"))
     return named.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        "row", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
 
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row per document: the document that stays for its text, and the group's size.
+
+    Texts are equal if they are after deleting white space; null counts as empty. The
+    longest original text stays, then the smallest id. Rows repeated under one id are
+    documents of their own, of which one stays. An empty table gives an empty result."""
+    # The row number is stored with the document's facts, so it never changes later.
+    texts = stored(_texts(docs, F.monotonically_increasing_id(), F.col(id_col), F.col(text_col)), "dedup-texts")
+    return _copies(texts, block_chars).drop("row")
+
+
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents that stay, with all their columns: one row of each text, whatever its id."""
+    rows = numbered(docs, "dedup-rows")
+    texts = _texts(rows, F.col("row"), F.col("doc")[id_col], F.col("doc")[text_col])
+    return chosen(rows, _copies(texts, BLOCK_CHARS).filter("kept").select("row"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

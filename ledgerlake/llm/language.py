@@ -142,6 +142,19 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     return CrossParser({lang: " ".join(slices) for lang, slices in samples.items()})
 
 
+def _predicted_texts(parser: CrossParser, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """Languages and scores, a few million characters at a time."""
+    names, scores, begin, chars = [], [], 0, 0
+    for end, text in enumerate(texts, 1):
+        chars += len(text or "")
+        if chars > 4_000_000 or end == len(texts):
+            some, their = parser.predict(texts[begin:end])
+            names += some
+            scores.append(their)
+            begin, chars = end, 0
+    return names, np.concatenate(scores or [np.zeros(0)])
+
+
 def predicted(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score) for every whole text.
 
@@ -149,16 +162,8 @@ def predicted(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id", text
     nothing was learned. Repeated rows give repeated results."""
     def run(batches):
         for batch in batches:
-            texts, names, scores, begin, chars = batch.column(1).to_pylist(), [], [], 0, 0
-            for end, text in enumerate(texts, 1):
-                chars += len(text or "")
-                if chars > 4_000_000 or end == len(texts):
-                    some, their = parser.predict(texts[begin:end])
-                    names += some
-                    scores.append(their)
-                    begin, chars = end, 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                                             ["doc_id", "lang_pred", "score"])
+            names, scores = _predicted_texts(parser, batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body")) \
         .mapInArrow(run, "doc_id long, lang_pred string, score double")
@@ -171,11 +176,18 @@ def held_out(id_col: str = "doc_id", folds: int = 5, fold: int = 0) -> Column:
 
 def in_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                       min_score: float = MIN_SCORE) -> DataFrame:
-    """Documents whose language is recognised: not `und`, and scored `min_score` or more."""
+    """Documents whose language is recognised: not `und`, and scored `min_score` or more.
+
+    Each row is judged by its own text, so ids may repeat or be null."""
     parser = fit(docs.filter(~held_out(id_col)), id_col, text_col, lang_col)
-    known = predicted(docs, parser, id_col, text_col).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
-    known = known.select(F.col("doc_id").alias("known_id"))
-    return docs.join(known, docs[id_col] == known["known_id"], "left_semi")
+    text_at = docs.columns.index(text_col)
+
+    def known(batches):
+        for batch in batches:
+            names, scores = _predicted_texts(parser, batch.column(text_at).to_pylist())
+            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (scores >= min_score), pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.tables import corpus_table, stored
+from ledgerlake.llm.tables import chosen, corpus_table, numbered, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -55,7 +55,7 @@ def _fingerprint_batches(shingle_words: int):
     def run(batches):
         for batch in batches:
             prints, hashes, sizes = [], [], []
-            for text in batch.column(1).cast(pa.binary()):
+            for text in batch.columns[-1].cast(pa.binary()):
                 found = shingles(text.as_py())
                 hashes += found
                 sizes.append(len(found))
@@ -63,14 +63,19 @@ def _fingerprint_batches(shingle_words: int):
                     prints.append(_majority(hashes, sizes))
                     hashes, sizes = [], []
             prints.append(_majority(hashes, sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(prints).view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(prints).view(np.int64))], [*batch.schema.names[:-1], "print"])
     return run
 
 
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The whole numbers before the last column, a text, and the text's fingerprint (print)."""
+    schema = ", ".join(f"{c} long" for c in [*texts.columns[:-1], "print"])
+    return texts.mapInArrow(_fingerprint_batches(shingle_words), schema)
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, print): 64-bit fingerprints; texts without words have 0."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body")) \
-        .mapInArrow(_fingerprint_batches(shingle_words), "doc_id long, print long")
+    return _fingerprinted(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("body")), shingle_words)
 
 
 def _vantage_split(points: np.ndarray, seed: int) -> tuple[np.uint64, int]:
@@ -210,6 +215,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, shard_size:
     return sent.groupBy("half", "shard").applyInArrow(_shard_links(max_bits), "a long, b long")
 
 
+def _rooted(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(print, first, root): each distinct fingerprint's least `first`, and its group's root."""
+    distinct = stored(marked.groupBy("print").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    roots = connected_components(linked_fingerprints(distinct.select("print"), max_bits))
+    return distinct.join(roots, distinct["print"] == roots["node"], "left") \
+        .select("print", "first", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, print, component_id): the smallest document id reachable over links.
@@ -218,19 +231,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows repeated under one id give one result row each. An empty table gives an empty
     result."""
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(linked_fingerprints(distinct.select("print"), max_bits))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left") \
-        .select("print", "first", F.coalesce("root", "print").alias("root"))
+    rooted = _rooted(marked, F.col("doc_id"), max_bits)
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = stored(rooted.join(least, "root").select("print", "component_id"), "fingerprint-classes")
     return marked.join(classes, "print").select("doc_id", "print", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their near-duplicates: the smallest id of each group stays."""
-    kept = near_duplicates(docs, id_col, text_col).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[id_col] == kept["kept_id"], "left_semi")
+    """The documents without their near-duplicates: the smallest id of each group stays.
+
+    Of rows that share this id one stays; a document without an id stays if no other in its
+    group has one."""
+    rows = numbered(docs, "near-rows")
+    texts = rows.select("row", F.col("doc")[id_col].cast("long").alias("doc_id"), F.col("doc")[text_col].alias("body"))
+    marked = stored(_fingerprinted(texts, SHINGLE_WORDS), "fingerprints")
+    best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    kept = _rooted(marked, best, MAX_BITS).groupBy("root").agg(F.min("first").alias("first"))
+    return chosen(rows, kept.select("first.row"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

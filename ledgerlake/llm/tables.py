@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.session import new_run_dir
 
@@ -22,3 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """(row, doc): stored rows, each with a number of its own, as ids may repeat or be null."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of `numbered` rows whose number is in `kept` (row)."""
+    return rows.join(kept, "row", "left_semi").select("doc.*")

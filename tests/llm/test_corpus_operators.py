@@ -67,6 +67,20 @@ def test_near_copies_match_comparing_all_pairs(docs, texts):
     assert got == {i: (prints[i], root[i]) for i in prints}
 
 
+def test_rows_stay_or_go_by_themselves_whatever_their_ids(spark):
+    pick = random.Random(4)
+    text = lambda: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    # Made up: a row delivered twice, an id with two texts, and documents without an id.
+    rows = [(1, a), (1, a), (2, b), (2, a), (None, c), (None, c), (None, d), (3, d), (None, e)]
+    table = spark.createDataFrame([(i, t, "xx", n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, row int").repartition(3)
+    want = Counter([(1, a), (2, b), (None, c), (3, d), (None, e)])
+    for stage in (exact_dedup.without_exact_duplicates, simhash.one_of_each_group):
+        kept = stage(table)
+        assert kept.columns == table.columns and Counter((r.doc_id, r.text) for r in kept.collect()) == want
+    assert Counter((r.doc_id, r.text) for r in language.in_known_language(table, min_score=0.0).collect()) == Counter(rows)
+
+
 def test_shards_find_every_link(spark):
     random_prints = np.random.default_rng(3).integers(0, 2**63, 3000)
     crowd = [7 ^ (1 << a) ^ (1 << b) for a in range(40) for b in range(40)]  # all close to one another
