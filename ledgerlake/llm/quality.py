@@ -1,8 +1,8 @@
 """Quality rules: word and repetition counts, and lines that a host repeats everywhere.
 
 Lines are normalised and hashed, and the distinct documents that hold each line are
-counted per host. Lines above the limit are boilerplate; a document that keeps too few
-words without them is rejected.
+counted per host. Lines above the limit are boilerplate and leave the text; a document
+that keeps too few words without them is rejected.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import WHITE_SPACE, WORD_PATTERN, corpus_table, stored
+from ledgerlake.llm.tables import WORD_PATTERN, corpus_table, stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 LINE_MIN_DOCS = 10
-LINE_MAX_SHARE = 0.10
+LINE_MAX_SHARE = 0.06
 MIN_LEFT = 0.20
 
 
@@ -48,54 +48,60 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
             .drop("hashes", "windows", "ordered", "places"))
 
 
-def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Counts of each document, with its distinct line keys and their words."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    base = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       F.col(host_col).alias("host"), text.alias("body")) \
-        .withColumn("words", F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "")) \
-        .withColumn("lines", F.filter(F.split("body", "\n"), lambda x: F.translate(x, WHITE_SPACE, "") != ""))
-    counted = _repeated_words(base)
-    lines = F.transform("lines", lambda x: F.struct(
-        line_key(F.trim(F.translate(x, "\t\x0b\x0c\r", "    "))).alias("key"),
+def _lines(text: Column) -> Column:
+    """A text's lines with their keys and words; blank lines have no words."""
+    return F.transform(F.split(text, "\n"), lambda x: F.struct(
+        x.alias("line"), line_key(F.trim(F.translate(x, "\t\x0b\x0c\r", "    "))).alias("key"),
         F.regexp_count(x, F.lit(WORD_PATTERN)).alias("words")))
-    return counted.select(
-        "row", "doc_id", "host", F.xxhash64("body").alias("text_key"),
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", lines.alias("lines"))
+
+
+def _boilerplate(docs: DataFrame, line_min_docs: int, line_max_share: float) -> DataFrame:
+    """(of_host, boilerplate): the keys of the lines that each host repeats."""
+    keys = F.array_distinct(F.transform(F.filter("lines", lambda x: x["words"] > 0), lambda x: x["key"]))
+    texts = stored(docs.select("host", F.xxhash64("body").alias("text_key"), _lines(F.col("body")).alias("lines"))
+                   .select("host", "text_key", keys.alias("keys")).dropDuplicates(["host", "text_key"]), "quality-lines")
+    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
+    held = (texts.select("host", F.explode("keys").alias("key"))
+            .groupBy("host", "key").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > line_min_docs))
+    frequent = held.join(hosts, held["host"].eqNullSafe(hosts["host"])) \
+        .filter(F.col("docs") > line_max_share * F.col("host_docs")).select(held["host"].alias("of_host"), "key")
+    # Stored, so that its size is known: a short list goes to the documents, not they to it.
+    return stored(frequent.groupBy("of_host").agg(F.collect_list("key").alias("boilerplate")), "quality-boilerplate")
 
 
 def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
            line_min_docs: int = LINE_MIN_DOCS, line_max_share: float = LINE_MAX_SHARE,
            min_left: float = MIN_LEFT) -> DataFrame:
-    """One row per document with its counts and the verdict `kept`.
+    """One row per document with its counts, the verdict `kept` and its text without boilerplate.
 
     A line is boilerplate on its host if more than `line_min_docs` documents and more
     than `line_max_share` of the host's documents hold it; exact copies of a text count
     as one document, so a document isn't rejected for having been copied. A document
     fails if without such lines less than `min_left` of its words stay. Null texts have
-    no words and fail; documents without a host share the null host."""
-    measured = stored(_measured(docs, id_col, text_col, host_col), "quality-measured")
-    texts = measured.select("host", "text_key", "lines").dropDuplicates(["host", "text_key"])
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    held = (texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["key"]))).alias("key"))
-            .groupBy("host", "key").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") > line_min_docs))
-    frequent = held.join(hosts, held["host"].eqNullSafe(hosts["host"])) \
-        .filter(F.col("docs") > line_max_share * F.col("host_docs")) \
-        .select(held["host"].alias("of_host"), F.col("key").alias("of_key"))
-    lines = measured.select("row", "host", F.explode("lines").alias("line"))
-    removed = (lines.join(frequent, lines["host"].eqNullSafe(frequent["of_host"]) & (F.col("line.key") == F.col("of_key")))
-               .groupBy("row").agg(F.sum("line.words").alias("removed"), F.count(F.lit(1)).alias("n_removed")))
+    no words, fail and stay null; documents without a host share the null host."""
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("body"))
+    boilerplate = _boilerplate(docs, line_min_docs, line_max_share)
+    base = docs.join(boilerplate, docs["host"].eqNullSafe(boilerplate["of_host"]), "left") \
+        .withColumn("boilerplate", F.coalesce("boilerplate", F.expr("cast(array() as array<bigint>)"))) \
+        .withColumn("words", F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "")) \
+        .withColumn("all_lines", _lines(F.col("body")))
+    lines = F.transform(F.filter("all_lines", lambda x: x["words"] > 0), lambda x: F.struct(x["key"], x["words"]))
+    stays = F.filter("all_lines", lambda x: ~F.array_contains("boilerplate", x["key"]))
+    counted = _repeated_words(base).withColumn("lines", lines).withColumn("stays", stays).select(
+        "doc_id", "text", "all_lines", "stays", "n_repeat_words",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.aggregate("stays", F.lit(0).cast("long"), lambda n, x: n + x["words"]).alias("n_words_left"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return (measured.drop("lines").join(removed, "row", "left")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("n_words")))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                    F.coalesce("n_removed", F.lit(0)).alias("n_boilerplate_lines"), left.alias("n_words_left")))
+    kept_text = F.when(F.col("text").isNotNull(), F.array_join(F.transform("stays", lambda x: x["line"]), "\n"))
+    return counted.withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("n_words_left") >= min_left * F.col("n_words"))).alias("kept"),
+        (F.size("all_lines") - F.size("stays")).cast("long").alias("n_boilerplate_lines"), "n_words_left",
+        kept_text.alias("kept_text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

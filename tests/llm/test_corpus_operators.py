@@ -123,6 +123,16 @@ def test_repetition_counts_match_counting_windows(docs, texts):
     assert not got[100].kept and got[105].kept
 
 
+def test_footers_leave_the_text(spark):
+    body = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25))
+    # Made up: one footer in 8 % of a source's texts, one line in 4 %.
+    line = lambda i: "\n\n Read on, page %d" % i if i < 16 else "\nA common line" if i < 24 else "\n"
+    rows = [(i, body(i) + line(i), None) for i in range(200)] + [(200, None, None), (201, body(0) + "\nread on, page 7", "other")]
+    got = {r.doc_id: r for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_min_docs=5).collect()}
+    assert {i: r.kept_text for i, r in got.items()} == {i: body(i) + "\n" if i < 16 else t for i, t, _ in rows}
+    assert [(got[i].n_boilerplate_lines, got[i].n_words_left, got[i].kept) for i in (0, 16, 30)] == [(1, 25, True), (0, 28, True), (0, 25, True)]
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.mixed(docs, shard_words=500, block_words=4).collect()
     by_source = defaultdict(list)
