@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from ledgerlake.llm.tables import corpus_table, stored
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
 LONGEST_WORD = 24
-BUCKETS = 65_536
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -81,15 +79,15 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
 def judged_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(page_id, host, path, rule, verdict, host_words) for every URL.
 
-    Without a rule, the classifier decides; its features are hashed to 65,536 buckets, so
-    the model has a fixed size. If the rules give it only one class to learn from, that
+    Without a rule, the classifier decides. Each word has counts of its own, which stay in a
+    table; all words that no ruled URL has count as seen zero times. If the rules give it only one class to learn from, that
     class is its answer, and `allow` if there is none. A null URL or one without ://
     has an empty host and path and is judged like any other."""
     url = F.coalesce(F.col(url_col), F.lit(""))
     parts = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(html_col).alias("html"),
                          F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER).alias("host"),
                          F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1).alias("path"))
-    ruled = stored(parts.drop("html").withColumn("rule", _rule(rules, lambda rule, _: F.lit(rule)))
+    ruled = stored(parts.drop("html").withColumn("row", F.monotonically_increasing_id()).withColumn("rule", _rule(rules, lambda rule, _: F.lit(rule)))
                    .withColumn("verdict", _rule(rules, lambda _, verdict: F.lit(verdict))), "urls")
     hosts = ruled.select("host").distinct()
     names = F.filter(F.split(F.lower("host"), "[^a-z]+"), lambda name: name != "")
@@ -101,32 +99,23 @@ def judged_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
     path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), r"[^\p{L}0]+"), lambda word: word != "")
     tokens = F.concat(F.transform(F.coalesce("host_words", F.expr("cast(array() as array<string>)")), lambda w: F.concat(F.lit("host "), w)),
                       F.transform(path_words, lambda w: F.concat(F.lit("path "), w)))
-    features = ruled.join(host_words, "host", "left").withColumn(
-        "features", F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("int")))
+    features = ruled.join(host_words, "host", "left").withColumn("tokens", tokens)
     allowed = F.sum((F.col("verdict") == "allow").cast("long")).alias("allow")
     blocked = F.sum((F.col("verdict") == "block").cast("long")).alias("block")
     learned = features.filter("verdict is not null")
-    seen = np.zeros((2, BUCKETS))
-    for row in learned.select(F.explode("features").alias("bucket"), "verdict").groupBy("bucket").agg(allowed, blocked).collect():
-        seen[:, row["bucket"]] = row["allow"], row["block"]
+    seen = stored(learned.select(F.explode("tokens").alias("token"), "verdict").groupBy("token").agg(allowed, blocked), "url-words")
+    kinds, *totals = seen.agg(F.count(F.lit(1)), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("allow", "block"))).first()
     pages_of = [n or 0 for n in learned.agg(allowed, blocked).first()]
-    weights = np.log((seen[1] + 1) / (seen[1].sum() + BUCKETS)) - np.log((seen[0] + 1) / (seen[0].sum() + BUCKETS))
-    prior = math.log(pages_of[1] / pages_of[0]) if all(pages_of) else math.inf * (1 if pages_of[1] else -1)
-
-    def judge(batches):
-        for batch in batches:
-            at = batch.schema.names.index("features")
-            lists = batch.column(at)
-            sizes = np.diff(lists.offsets.to_numpy())
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            score = prior + np.bincount(row, weights[lists.flatten().to_numpy()], minlength=len(sizes))
-            rule = batch.column(batch.schema.names.index("verdict")).to_pylist()
-            verdict = [r or ("block" if s > 0 else "allow") for r, s in zip(rule, score)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(verdict, pa.string()), batch.column(5)],
-                                             ["page_id", "host", "path", "rule", "verdict", "host_words"])
-
-    return features.select("page_id", "host", "path", "rule", "verdict", "host_words", "features") \
-        .mapInArrow(judge, "page_id long, host string, path string, rule string, verdict string, host_words array<string>")
+    if all(pages_of):
+        allow, block = (F.log((F.coalesce(c, F.lit(0)) + 1) / F.lit(float(total + kinds + 1))) for c, total in zip(("allow", "block"), totals))
+        scores = features.filter("verdict is null").select("row", F.explode("tokens").alias("token")).join(seen, "token", "left") \
+            .groupBy("row").agg(F.sum(block - allow).alias("score"))
+        # Rounded, so that the order of the sum can't decide a tie.
+        score = F.round(F.coalesce("score", F.lit(0.0)) + math.log(pages_of[1] / pages_of[0]), 9)
+        features, guess = features.join(scores, "row", "left"), F.when(score > 0, "block").otherwise("allow")
+    else:
+        guess = F.lit("block" if pages_of[1] else "allow")
+    return features.select("page_id", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"), "host_words")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

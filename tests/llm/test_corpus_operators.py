@@ -236,6 +236,15 @@ def test_url_rules_and_host_words(spark):
     assert got[2].host_words[:2] == ["cheap", "pills"] and got[7].verdict == "block" and got[1].verdict == "allow"
 
 
+def test_url_words_have_counts_of_their_own(spark):
+    rules = [("a.org", "/", "allow"), ("b.org", "/", "block")]
+    # The last two words are new, and one shares 16 bits of its hash with "spam".
+    urls_of = ["http://a.org/good"] * 3 + ["http://b.org/spam"] * 3 + ["http://c.org/spam", "http://c.org/hzkf", "http://c.org/unseen"]
+    pages = spark.createDataFrame([(i, url, "") for i, url in enumerate(urls_of)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in urls.judged_urls(pages, rules).collect()}
+    assert [got[i] for i in range(9)] == ["allow"] * 3 + ["block"] * 4 + ["allow"] * 2
+
+
 def test_spelling_probabilities_add_up():
     words = [b"", b"a", b"b", b"ab", b"ba", b"abab"]
     keys, _ = spelling.symbols(words * 9)
