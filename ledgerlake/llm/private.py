@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import corpus_table
 
 ROUNDS = 8
+BLOCK = 64  # characters permuted together; longer values go block by block
 KINDS = ["email", "secret", "iban", "ip", "date", "ssn", "phone", "card"]
 # Shapes are tried in this order at each place; `_valid` then decides.
 PATTERN = re.compile(r"""
@@ -64,6 +65,9 @@ class Pseudonyms:
 
     def text(self, value: str, tweak: str) -> str:
         """Each ASCII letter or digit becomes another of its kind; other characters stay."""
+        return "".join(self._block(value[at:at + BLOCK], f"{tweak}{at or ''}") for at in range(0, len(value), BLOCK))
+
+    def _block(self, value: str, tweak: str) -> str:
         kinds = [next((a for a in ALPHABETS if c in a), None) for c in value]
         number, size = 0, 1
         for c, kind in zip(value, kinds):

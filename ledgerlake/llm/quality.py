@@ -86,7 +86,7 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host
         .withColumn("boilerplate", F.coalesce("boilerplate", F.expr("cast(array() as array<bigint>)"))) \
         .withColumn("words", F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "")) \
         .withColumn("all_lines", _lines(F.col("body")))
-    lines = F.transform(F.filter("all_lines", lambda x: x["words"] > 0), lambda x: F.struct(x["key"], x["words"]))
+    lines = F.transform(F.filter("all_lines", lambda x: x["words"] > 0), lambda x: F.xxhash64(x["line"]))
     stays = F.filter("all_lines", lambda x: ~F.array_contains("boilerplate", x["key"]))
     counted = _repeated_words(base).withColumn("lines", lines).withColumn("stays", stays).select(
         "doc_id", "text", "all_lines", "stays", "n_repeat_words",

@@ -24,7 +24,7 @@ def made_up_texts():
     base, shared = text(400), "One line that several texts share."
     return [None, "", " \t\n", "Ab", "...", base, base.replace(" ", "\n", 9), base + " end", base, shared + "\n" + text(30),
             text(25) + "\n  " + shared.upper() + "\n" + text(5), "\n".join([shared] * 3), "one two three four five six seven eight nine " * 9,
-            text(12_000), *(text(pick.randint(1, 90)) for _ in range(12))]
+            text(12_000), "Page 1\nPage 2\nPAGE 3 # <b>\n\n \nPage 1\n Page 1\n", "\n".join(f"line {i % 9000}" for i in range(10_000)), *(text(pick.randint(1, 90)) for _ in range(12))]
 
 
 @pytest.fixture(scope="module")
@@ -116,10 +116,14 @@ def test_repetition_counts_match_counting_windows(docs, texts):
         windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
         counts = Counter(windows)
         return len({i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(8)})
+    def repeated_lines(text):
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        return len(lines) - len(set(lines))
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     got = {r.doc_id: r for r in quality.judged(docs, line_min_docs=1).collect()}
-    assert {i: (r.n_words, r.word_chars, r.n_repeat_words) for i, r in got.items()} == \
-        {i: (len(w), sum(map(len, w)), repeated(w)) for i, w in words.items()}
+    assert {i: (r.n_words, r.word_chars, r.n_repeat_words, r.n_symbols, r.n_dup_lines) for i, r in got.items()} == \
+        {i: (len(w), sum(map(len, w)), repeated(w), sum((texts[i] or "").count(c) for c in "#*$%&|<>"), repeated_lines(texts[i] or ""))
+         for i, w in words.items()}
     assert not got[100].kept and got[105].kept
 
 
@@ -206,6 +210,15 @@ def test_only_numbers_with_a_right_check_digit_are_cards():
     assert found == Counter(card=1) and out.startswith("1234 ") and "4111 1111 1111 1111" not in out
 
 
+def test_long_values_are_replaced_block_by_block():
+    names = private.Pseudonyms(b"key")
+    key, host = "sk-" + "aB3" * 100_000, "h" * 100_000  # made up
+    out, found = private.replace_private(f"{key} me@{host}.com", names)
+    assert found == Counter(secret=1, email=1) and len(out) == len(key) + len(host) + 8
+    new = out.split()[0]
+    assert new[:3] == "sk-" and new[3:67] != new[67:131] and all(a.isdigit() == b.isdigit() for a, b in zip(key, new))
+
+
 def test_keys_without_digits_are_replaced(spark):
     # Made-up keys.
     keys = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "abcdefghijklmnopqr" * 2, "sk-" + "abcdefghijklmnopqrstuvwx"]
