@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators import approx, cleaning, dimensions, facts, marts, models, profiles, quality, versions
 from ledgerlake.plans import maintenance, pipeline
+from ledgerlake.plans.silver import SilverStore
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources import layers, tables
@@ -148,6 +149,17 @@ def load_batches_in_order_job(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.load_batches_in_order(wh, tables.sales_feed(spark, folder))
 
 
+def load_new_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land, clean and load what the stored registry doesn't name yet; a row per delivery."""
+    run = new_run_dir(spark, "new-deliveries")
+    feed, landed = tables.sales_feed(spark, folder), tables.landed_files(spark, folder)
+    wh = Warehouse(spark, f"{run}/warehouse", seed=folder)
+    silver = SilverStore(wh, f"{run}/silver")
+    earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    silver.add(cleaning.clean_sales(earlier).withColumn("number", F.lit(0)), "earlier")
+    return pipeline.load_new_deliveries(wh, RawZone(spark, f"{run}/raw", seed_registry=landed), silver, feed)
+
+
 def restart_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after its dimension writes and half way into the fact write, then
     rerun with the same id; returns the whole fact afterwards."""

@@ -43,6 +43,7 @@ def apply_order_corrections(wh: Warehouse, silver: DataFrame) -> DataFrame:
         row = F.when(later, F.col("new")).otherwise(F.struct(*schemas.FACT_COLUMNS))
         wh.replace("fact_order", stored.join(new, F.col("order_id") == F.col("new_id"), "left")
                    .select(row.alias("row")).select("row.*"))
+        wh.record_loads(wh.spark.createDataFrame([(load_id, 0)], "load_id string, fact_rows bigint"))
         return wh.read("fact_order")
     finally:
         base.unpersist()

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import cleaning, dimensions, facts, marts, versions
-from ledgerlake.plans.warehouse import LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, write_new_rows
+from ledgerlake.plans.silver import SilverStore
+from ledgerlake.plans.warehouse import DELIVERY, LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, write_new_rows
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
 from ledgerlake.sources.feed import read_export_csv
@@ -44,39 +45,45 @@ def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
             log.info("%s", stop)
 
 
-def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int = 64) -> DataFrame:
+def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int = 64, silver: SilverStore | None = None) -> DataFrame:
     """Load every delivery (source_file, landed_at) as its own batch, in order of
     landed_at then source_file; within a batch the latest version of an order wins,
     across batches the first. Returns every fact row appended.
 
     Up to `at_once` batches are written and recorded together before the next ones, with
-    the rows and ids that loading them one by one would give. A load that stopped is
+    the rows and ids that loading them one by one would give. The feed is cleaned once and
+    stored by these steps, so each step reads its own rows only. A load that stopped is
     finished first, with the deliveries it had taken on, and recorded deliveries are
-    skipped: a restart goes on at the first batch not loaded."""
-    deliveries = layers.staged(feed.select(*schemas.DELIVERY_COLUMNS).distinct(), "deliveries")
-    landing = [F.col("landed_at"), F.col("source_file")]
-    done = []
+    skipped: a restart goes on at the first batch not loaded. With `silver`, a load's
+    cleaned rows join the silver table too."""
     stopped = wh.unfinished()
-    while True:
-        if stopped:
-            load_id = stopped.pop()
-            wh.require_finished_loads(but=load_id)
-            if wh.deliveries().where(F.col(LOAD_COLUMN) == load_id).isEmpty():
-                raise LoadRejected(f"load {load_id} is unfinished; run it again first")
-        else:
-            loaded = wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi")
-            following = (deliveries.join(loaded, schemas.DELIVERY_COLUMNS, "left_anti").orderBy(*landing).limit(at_once)
-                         .withColumn("number", F.row_number().over(Window.orderBy(*landing))))
-            if following.isEmpty():
-                return wh.read_loads("fact_order", done)
-            load_id = f"deliveries-{uuid.uuid4().hex}"
-            wh.record_deliveries(load_id, following)
-        taken = wh.deliveries().where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
-        rows = feed.join(F.broadcast(taken), schemas.DELIVERY_COLUMNS)  # at most `at_once` deliveries
-        typed = (rows.select("number", *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)])
-                 .filter(cleaning.silver_filter()).distinct())
-        write_new_rows(wh, versions.first_per_key(typed, ["number", "order_id"], versions.version_order()), load_id, plan_batches)
+    if stopped and wh.deliveries().where(F.col(LOAD_COLUMN) == stopped[0]).isEmpty():
+        raise LoadRejected(f"load {stopped[0]} is unfinished; run it again first")
+    # Deliveries noted for a load that never began to write are free again.
+    taken = wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi").unionByName(wh.deliveries().where(F.col(LOAD_COLUMN).isin(*stopped)))
+    landing = Window.orderBy("landed_at", "source_file")  # one row per delivery
+    waiting = (feed.select(*schemas.DELIVERY_COLUMNS).distinct().join(taken, schemas.DELIVERY_COLUMNS, "left_anti")
+               .withColumn("number", F.row_number().over(landing))
+               .withColumn("step", F.floor((F.col("number") - 1) / at_once).cast("int") + 1))
+    resumed = taken.where(F.col(LOAD_COLUMN).isin(*stopped)).select(*schemas.DELIVERY_COLUMNS, "number", F.lit(0).alias("step"))
+    deliveries = layers.staged(waiting.unionByName(resumed), "deliveries")
+    last = deliveries.agg(F.max("step")).first()[0]
+    if last is None:
+        return wh.read_loads("fact_order", [])
+    rows = feed.join(deliveries, schemas.DELIVERY_COLUMNS)
+    typed = (rows.select("step", "number", *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)])
+             .filter(cleaning.silver_filter()).distinct())
+    cleaned = layers.staged(typed, "cleaned-deliveries", partition_by="step")
+    done = []
+    for step in range(0 if stopped else 1, last + 1):
+        load_id = stopped[0] if step == 0 else f"deliveries-{uuid.uuid4().hex}"
+        if step > 0:
+            wh.record_deliveries(load_id, deliveries.where(F.col("step") == step))
+        batch = cleaned.where(F.col("step") == step).drop("step")
+        write_new_rows(wh, versions.first_per_key(batch, ["number", "order_id"], versions.version_order()), load_id, plan_batches,
+                       write_first=partial(silver.add, batch, load_id) if silver else None)
         done.append(load_id)
+    return wh.read_loads("fact_order", done)
 
 
 def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
@@ -106,7 +113,8 @@ def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
     orders = (versions.first_per_key(base.where(F.col("sales_rep").isNotNull()), ["order_id"], [F.col("number").asc()])
               .join(stored["fact_order"].select("order_id"), "order_id", "left_anti"))
     fact = facts.fact_order_build(orders, products=stored["dim_product"].unionByName(products),
-                                  reps=stored["dim_representative"].unionByName(reps), calendar=stored["dim_time"].unionByName(days))
+                                  reps=stored["dim_representative"].unionByName(reps), calendar=stored["dim_time"].unionByName(days),
+                                  carry=("number",)).withColumnRenamed("number", DELIVERY)
     return LoadPlan(base, {"dim_customer": customers, "dim_product": products, "dim_representative": reps,
                            "dim_time": days, "fact_order": fact})
 
@@ -197,3 +205,31 @@ def load_csv_exports(spark: SparkSession, exports: str, landed: DataFrame, root:
     landed by an earlier run on this root, clean them and load the warehouse in one batch.
     Returns the fact rows appended; a second run on the same folder appends none."""
     return _land_and_load(Warehouse(spark, f"{root}/warehouse", seed=seed), read_export_csv(spark, exports), landed, root)
+
+
+def load_new_deliveries(wh: Warehouse, zone: RawZone, silver: SilverStore, feed: DataFrame, at_once: int = 64) -> DataFrame:
+    """Land the files that are new, add their cleaned rows to the silver table and load each
+    delivery as its own batch. Files landed before are not read again.
+
+    Returns a row per delivery loaded by this run: the rows it brought, those new to silver, the
+    orders it added, and the distinct orders and net revenue of the fact as it stood then. That
+    state stays readable with `Warehouse.read(..., as_of=load, delivery=number)`."""
+    zone.land(feed)
+    before = wh.last_load()
+    load_batches_in_order(wh, zone.landed_by(wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi")), at_once, silver)
+    loads = wh.loads().where(F.col("load_number") > before).select(LOAD_COLUMN, "load_number")
+    taken = wh.deliveries().join(loads, LOAD_COLUMN).withColumnRenamed("number", DELIVERY)
+    per_delivery = [LOAD_COLUMN, DELIVERY]
+    added = wh.rows_by_delivery("fact_order").join(loads, LOAD_COLUMN, "left_semi").groupBy(*per_delivery) \
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("revenue"))
+    kept = silver.rows_by_delivery().join(loads, LOAD_COLUMN, "left_semi").groupBy(*per_delivery).agg(F.count(F.lit(1)).alias("rows"))
+    names = zone.registry().select(F.col("file_name").alias("source_file"), "landed_at", F.col("row_count").alias("feed_rows"))
+    now = wh.read("fact_order").distinct().agg(F.count(F.lit(1)).alias("orders_now"), F.sum("net_revenue").alias("revenue_now"))
+    # What later deliveries added isn't part of a delivery's state. One row per delivery.
+    later = Window.orderBy(F.col("load_number").desc(), F.col(DELIVERY).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    without_later = lambda total, part: F.coalesce(total, F.lit(0)) - F.coalesce(F.sum(part).over(later), F.lit(0))
+    return (taken.join(added, per_delivery, "left").join(kept, per_delivery, "left").join(names, schemas.DELIVERY_COLUMNS).crossJoin(now)
+            .select(*schemas.DELIVERY_COLUMNS, "feed_rows", F.coalesce("rows", F.lit(0)).cast("bigint").alias("silver_added"),
+                    F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders_added"),
+                    without_later("orders_now", "orders").cast("bigint").alias("fact_orders"),
+                    without_later("revenue_now", "revenue").cast("decimal(22,2)").alias("net_revenue")))

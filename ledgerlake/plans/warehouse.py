@@ -9,6 +9,11 @@ stopped part way is rerun with the same id: it compares against the tables witho
 its own partition, so it recomputes exactly the same rows and ids and replaces
 whatever it had half written. Until then no other load may run, as its ids would clash
 with those half written. A load already in the log appends nothing.
+
+Readers see finished loads only, and can go back: the log numbers the loads, and every
+replacement of a relation says after which load it was made, so `as_of` reads a relation
+as any earlier load left it. A load that takes several deliveries marks its rows with the
+delivery that brought them, so that the state between two deliveries can be read too.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
 from ledgerlake import schemas
 from ledgerlake.operators import dimensions, facts, quality, versions
 from ledgerlake.sources import tables
@@ -33,9 +39,11 @@ LOAD_LOG = "load_log"
 LOAD_STARTS = "load_starts"
 LOAD_DELIVERIES = "load_deliveries"
 LOAD_DELIVERIES_SCHEMA = schemas.schema("source_file string, landed_at timestamp_ntz, number int, load_id string")
-LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint")
+LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint, load_number bigint")
 REPLACEMENTS = "replacements"
-REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string")
+REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string, after_load bigint")
+# Marks rows with their delivery's number within the load.
+DELIVERY = "delivery"
 
 
 class LoadRejected(RuntimeError):
@@ -53,15 +61,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _replacement(self, name: str) -> Row | None:
-        """The newest (number, folder) that took the place of a relation's first content."""
+    def _replacement(self, name: str, as_of: int | None = None) -> Row | None:
+        """The newest (number, folder) that took the place of a relation's first content
+        (before the load numbered `as_of` finished)."""
         if not path_exists(self.spark, self.path(REPLACEMENTS)):
             return None
-        made = self.spark.read.schema(REPLACEMENTS_SCHEMA).parquet(self.path(REPLACEMENTS))
-        return made.where(F.col("relation") == name).agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
+        made = self.spark.read.schema(REPLACEMENTS_SCHEMA).parquet(self.path(REPLACEMENTS)).where(F.col("relation") == name)
+        if as_of is not None:
+            made = made.where(F.coalesce("after_load", F.lit(0)) < as_of)
+        return made.agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
 
-    def _rows_path(self, name: str) -> str:
-        replacement = self._replacement(name)
+    def _rows_path(self, name: str, as_of: int | None = None) -> str:
+        replacement = self._replacement(name, as_of)
         return self.path(replacement["folder"] if replacement else name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -72,27 +83,47 @@ class Warehouse:
         if not rows.isEmpty():
             (rows.select(*schemas.TABLES[name].fieldNames(), F.lit("replaced").alias(LOAD_COLUMN))
              .write.partitionBy(LOAD_COLUMN).parquet(self.path(folder)))
-        self.spark.createDataFrame([(name, replacement["number"] + 1 if replacement else 1, folder)], REPLACEMENTS_SCHEMA) \
+        self.spark.createDataFrame([(name, replacement["number"] + 1 if replacement else 1, folder, self.last_load())], REPLACEMENTS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.path(REPLACEMENTS))
 
-    def _appended(self, name: str, schema: StructType) -> DataFrame | None:
-        path = self._rows_path(name)
+    def _appended(self, name: str, schema: StructType, as_of: int | None = None) -> DataFrame | None:
+        path = self._rows_path(name, as_of)
         if not path_exists(self.spark, path):
             return None
-        with_load = StructType(schema.fields + [StructField(LOAD_COLUMN, StringType())])
+        with_load = StructType([*schema.fields, StructField(DELIVERY, IntegerType()), StructField(LOAD_COLUMN, StringType())])
         return self.spark.read.schema(with_load).parquet(path)
 
-    def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
-        """A relation: the seed table plus every load's rows (but those of the excluded load)."""
+    def finished(self, rows: DataFrame) -> DataFrame:
+        """Rows with a load_id, without those of a load that began and hasn't finished."""
+        if not path_exists(self.spark, self.path(LOAD_STARTS)):
+            return rows
+        starts = self.spark.read.schema("load_id string").parquet(self.path(LOAD_STARTS)).distinct()
+        return rows.join(F.broadcast(starts.join(self.loads(), LOAD_COLUMN, "left_anti")), LOAD_COLUMN, "left_anti")  # one load at most
+
+    def read(self, name: str, exclude_load: str | None = None, as_of: str | None = None, delivery: int | None = None) -> DataFrame:
+        """A relation: the seed table plus the rows of every finished load (but the excluded one).
+
+        With `as_of` it is read as that load left it; with `delivery` too, as the load's
+        delivery of that number did."""
         schema = schemas.TABLES[name]
+        number = None
+        if as_of is not None:
+            number = self.loads().where(F.col(LOAD_COLUMN) == as_of).agg(F.max("load_number")).first()[0]
+            if number is None:
+                raise ValueError(f"no finished load {as_of}")
         parts = []
-        if self.seed and not self._replacement(name):
+        if self.seed and not self._replacement(name, number):
             parts.append(tables.stored_table(self.spark, self.seed, name))
-        appended = self._appended(name, schema)
+        appended = self._appended(name, schema, number)
         if appended is not None:
-            if exclude_load is not None:
-                appended = appended.where(F.col(LOAD_COLUMN) != exclude_load)
-            parts.append(appended.drop(LOAD_COLUMN))
+            # A load excludes itself when it reads, and no other one can be unfinished then.
+            appended = self.finished(appended) if exclude_load is None else appended.where(F.col(LOAD_COLUMN) != exclude_load)
+            if number is not None:
+                later = self.loads().where(F.col("load_number") > number).select(LOAD_COLUMN)
+                appended = appended.join(F.broadcast(later), LOAD_COLUMN, "left_anti")  # one row per load
+            if delivery is not None:
+                appended = appended.where((F.col(LOAD_COLUMN) != as_of) | (F.coalesce(DELIVERY, F.lit(0)) <= delivery))
+            parts.append(appended.select(*schema.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -105,20 +136,28 @@ class Warehouse:
         appended = self._appended(name, schemas.TABLES[name])
         if appended is None:
             return self.spark.createDataFrame([], schemas.TABLES[name])
-        return appended.where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
+        return appended.where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN, DELIVERY)
 
     def read_loads(self, name: str, load_ids: list[str]) -> DataFrame:
         """The rows some loads wrote into a relation."""
         appended = self._appended(name, schemas.TABLES[name])
         if appended is None:
             return self.spark.createDataFrame([], schemas.TABLES[name])
-        return appended.where(F.col(LOAD_COLUMN).isin(*load_ids)).drop(LOAD_COLUMN)
+        return appended.where(F.col(LOAD_COLUMN).isin(*load_ids)).drop(LOAD_COLUMN, DELIVERY)
+
+    def rows_by_delivery(self, name: str) -> DataFrame:
+        """The rows that finished loads added, with the load and the delivery that brought them."""
+        appended = self._appended(name, schemas.TABLES[name])
+        if appended is None:
+            return self.spark.createDataFrame([], schemas.TABLES[name]).withColumns({DELIVERY: F.lit(0), LOAD_COLUMN: F.lit("")})
+        return self.finished(appended)
 
     def write_load(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Replace one load's partition of a relation and leave all others alone."""
         if rows.isEmpty():
             return  # Spark would store an empty file outside every partition
-        (rows.select(*schemas.TABLES[name].fieldNames(), F.lit(load_id).alias(LOAD_COLUMN))
+        marks = [DELIVERY] if DELIVERY in rows.columns else []
+        (rows.select(*schemas.TABLES[name].fieldNames(), *marks, F.lit(load_id).alias(LOAD_COLUMN))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_COLUMN).parquet(self._rows_path(name)))
 
@@ -128,6 +167,10 @@ class Warehouse:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path(LOAD_LOG))
 
+    def last_load(self) -> int:
+        """The number of the load that finished last, 0 before the first."""
+        return self.loads().agg(F.coalesce(F.max("load_number"), F.count(F.lit(1)))).first()[0]
+
     def is_loaded(self, load_id: str) -> bool:
         return self.loads().where(F.col("load_id") == load_id).limit(1).count() > 0
 
@@ -159,8 +202,9 @@ class Warehouse:
             .write.mode("append").parquet(self.path(LOAD_STARTS))
 
     def record_loads(self, finished: DataFrame) -> None:
-        """Append (load_id, fact_rows) rows to the load log with the finishing time."""
-        (finished.select("load_id", F.localtimestamp().alias("finished_at"), F.col("fact_rows").cast("bigint"))
+        """Append a (load_id, fact_rows) row to the load log with the finishing time and the next number."""
+        (finished.select("load_id", F.localtimestamp().alias("finished_at"), F.col("fact_rows").cast("bigint"),
+                         F.lit(self.last_load() + 1).cast("bigint").alias("load_number"))
          .write.mode("append").parquet(self.path(LOAD_LOG)))
 
 
@@ -219,9 +263,9 @@ def build_warehouse(wh: Warehouse, silver: DataFrame, load_id: str,
 
 
 def write_new_rows(wh: Warehouse, base: DataFrame, load_id: str, planned: Callable[[Warehouse, DataFrame, str], LoadPlan],
-                   stop_after: int | None = None) -> DataFrame:
+                   stop_after: int | None = None, write_first: Callable[[], None] | None = None) -> DataFrame:
     """Plan what the base rows add, check its keys, write it and record the load; returns
-    the fact rows appended."""
+    the fact rows appended. `write_first` may write what else belongs to the load."""
     base = base.persist()
     plan = None
     try:
@@ -230,6 +274,8 @@ def write_new_rows(wh: Warehouse, base: DataFrame, load_id: str, planned: Callab
             rows.persist()
         verify_load(wh, plan, load_id)
         wh.record_start(load_id)
+        if write_first is not None:
+            write_first()
         order = ["dim_customer", "dim_product", "dim_representative", "dim_time", "fact_order"]
         for written, name in enumerate(order):
             if stop_after is not None and written >= stop_after:

@@ -41,9 +41,11 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
     """Replace the table at `path` with `df`, as Parquet or headed CSV."""
     writer = df.write.mode("overwrite")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
@@ -53,10 +55,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Store an intermediate result in the shared work folder and read it back, so that
     several uses, and tasks repeated after a lost executor, compute it only once."""
-    path = write_table(df, f"{new_run_dir(df.sparkSession, name)}/rows")
+    path = write_table(df, f"{new_run_dir(df.sparkSession, name)}/rows", partition_by=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
