@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.operators import cleaning, dimensions, facts, marts, versions
 from ledgerlake.plans.silver import SilverStore
-from ledgerlake.plans.warehouse import DELIVERY, LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, write_new_rows
+from ledgerlake.plans.warehouse import DELIVERY, LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, plan_load, write_new_rows
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
 from ledgerlake.sources.feed import read_export_csv
@@ -172,12 +172,12 @@ def export_warehouse(wh: Warehouse, out: str) -> DataFrame:
 
 def run_pipeline(spark: SparkSession, feed: DataFrame, landed: DataFrame, root: str,
                  seed: str | None = None) -> DataFrame:
-    """Land new files, clean every landed row into silver, load the warehouse, export
-    the gold relations, and return the headline figures of the fact after the run.
+    """Land new files, add their cleaned rows to silver, load the warehouse, export the gold
+    relations, and return the headline figures of the fact after the run.
 
-    The load is named after the files landed so far: running it again on the same root
-    lands, loads and adds nothing, and new files make a new load. A load that an earlier
-    run left unfinished is finished first, from the silver table that it was reading."""
+    The first run also cleans and loads the rows of files that earlier systems landed. Running it
+    again on the same root lands, loads and adds nothing, and new files make a new load. A
+    load that an earlier run left unfinished is finished first."""
     wh = Warehouse(spark, f"{root}/warehouse", seed=seed)
     # Files landed by earlier runs are part of the raw zone those runs kept.
     earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
@@ -187,17 +187,27 @@ def run_pipeline(spark: SparkSession, feed: DataFrame, landed: DataFrame, root:
 
 
 def _land_and_load(wh: Warehouse, feed: DataFrame, landed: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:
-    """Finish a stopped load, land new files, clean all landed rows (and `earlier` ones)
-    and load them; returns the fact rows appended."""
-    spark = wh.spark
-    for unfinished in wh.unfinished():
-        build_warehouse(wh, layers.scan_silver(spark, f"{root}/silver"), unfinished)
-    zone = RawZone(spark, f"{root}/raw", seed_registry=landed)
-    ingest_bronze(zone, feed)
-    rows = zone.rows() if earlier is None else zone.rows().unionByName(earlier)
-    silver = clean_to_silver(spark, rows, f"{root}/silver")
-    names = zone.registry().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "landed_at"))).first()
-    return build_warehouse(wh, silver, f"files-{names[0]}-{(names[1] or 0) & (2**64 - 1):016x}")
+    """Finish a stopped load, land new files, and clean and load the rows not loaded yet (with
+    the `earlier` ones) as one batch; returns the fact rows appended."""
+    zone = RawZone(wh.spark, f"{root}/raw", seed_registry=landed)
+    silver = SilverStore(wh, f"{root}/silver")
+    zone.land(feed)
+    loads = wh.unfinished()
+    taken = wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi")
+    waiting = zone.landed_by(taken)
+    if earlier is not None:
+        waiting = waiting.unionByName(earlier.join(taken, schemas.DELIVERY_COLUMNS, "left_anti"))
+    new = waiting.select(*schemas.DELIVERY_COLUMNS).distinct().withColumn("number", F.lit(1))
+    new = new.join(wh.deliveries().where(F.col(LOAD_COLUMN).isin(*loads)), schemas.DELIVERY_COLUMNS, "left_anti")
+    if not new.isEmpty():
+        loads.append(f"files-{uuid.uuid4().hex}")
+        wh.record_deliveries(loads[-1], new)
+    for load_id in loads:
+        own = wh.deliveries().where(F.col(LOAD_COLUMN) == load_id)
+        cleaned = layers.staged(cleaning.clean_sales(waiting.join(own, schemas.DELIVERY_COLUMNS, "left_semi")), "cleaned-files")
+        write_new_rows(wh, versions.latest_order_versions(cleaned), load_id, plan_load,
+                       write_first=partial(silver.add, cleaned.withColumn("number", F.lit(1)), load_id))
+    return wh.read_loads("fact_order", loads)
 
 
 def load_csv_exports(spark: SparkSession, exports: str, landed: DataFrame, root: str, seed: str | None = None) -> DataFrame:

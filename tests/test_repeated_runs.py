@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.plans import pipeline
@@ -62,3 +63,17 @@ def test_relations_can_be_queried_by_name(spark, run_dir):
     assert len(pipeline.register_views(spark, wh, silver)) == 8
     rows = spark.sql(pipeline.RECURRENCE_REVENUE_SQL).collect()
     assert [(r.customers, r.orders, float(r.net_revenue), r.revenue_share, r.base_orders) for r in rows] == [(2, 2, 36.0, 1.0, 2)]
+
+
+def test_an_order_dropped_by_one_run_is_loaded_by_the_next(spark, run_dir, monkeypatch):
+    none = spark.createDataFrame([], "file_name string, landed_at timestamp_ntz, row_count long")
+    wh = Warehouse(spark, f"{run_dir}/wh")
+    run = lambda data: [r.order_id for r in pipeline._land_and_load(wh, data, none, run_dir).collect()]
+    first = feed(spark, ("f1", 1, "Ana"), ("f1", 5, None))
+    both = first.unionByName(feed(spark, ("f2", 5, "Bo")).withColumn("order_date", F.lit("2024-12-01")))  # an earlier version
+    assert run(first) == [1]
+    monkeypatch.setattr(Warehouse, "record_loads", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run(both)
+    monkeypatch.undo()
+    assert (run(both), run(both)) == ([5], [])
