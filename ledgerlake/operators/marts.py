@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import TOTAL
+from ledgerlake.functions.text import MISSING_ID
 from ledgerlake.operators.ranking import with_running_sums
 from ledgerlake.sources.layers import staged
 
@@ -521,3 +522,51 @@ SELECT p.rep_id, r.sales_rep, p.orders, p.net_revenue, p.gross_profit,
        CAST(rank() OVER (ORDER BY p.net_revenue DESC NULLS LAST) AS INTEGER) AS rank
 FROM per p LEFT JOIN wh_rep r USING (rep_id)
 """
+
+
+def revenue_bridge(gold: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """What changed each sub-category's net revenue from one year to the next.
+
+    A product sold in both years changes it by volume, by gross price and by discount, in
+    that order; one that is new, gone or without positive sales by its whole revenue. Years are
+    compared if both have orders. Unknown products share the group NULL."""
+    sums = (gold.join(calendar.select("time_id", "year"), "time_id").groupBy("year", "product_id")
+            .agg(*[F.sum(c).alias(c) for c in ("quantity", "gross_revenue", "net_revenue")]))
+    sums = staged(sums, "product-years")
+    years = sums.select("year").distinct()
+    both = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    columns = [("quantity", "Q"), ("gross_revenue", "G"), ("net_revenue", "N")]
+    zero = F.lit(0).cast(TOTAL)
+    here = sums.select("year", "product_id", *[F.col(c).cast(TOTAL).alias(x) for c, x in columns], *[zero.alias(f"last_{x}") for _, x in columns])
+    past = sums.select((F.col("year") + 1).alias("year"), "product_id", *[zero.alias(x) for _, x in columns], *[F.col(c).cast(TOTAL).alias(f"last_{x}") for c, x in columns])
+    totals = [x for _, x in columns] + [f"last_{x}" for _, x in columns]
+    pairs = here.unionByName(past).groupBy("year", "product_id").agg(*[F.sum(x).cast(TOTAL).alias(x) for x in totals]).join(both, "year")
+    sold = (F.col("Q") > 0) & (F.col("G") > 0) & (F.col("last_Q") > 0) & (F.col("last_G") > 0)
+    q, g, n, last_q, last_g, last_n = (F.col(x).cast("double") for x in totals)
+    volume, price = F.try_divide(q, last_q), F.try_divide(g, last_g)
+    effects = {"volume_effect": F.when(sold, last_n * (volume - 1)), "price_effect": F.when(sold, last_n * (price - volume)),
+               "discount_effect": F.when(sold, n - last_n * price), "range_effect": F.when(~sold, n - last_n)}
+    return (pairs.join(products.select("product_id", "sub_category"), "product_id", "left").groupBy("year", "sub_category")
+            .agg(_sum("N").alias("net_revenue"), _sum("last_N").alias("prior_revenue"),
+                 *[F.round(F.coalesce(F.sum(value), F.lit(0.0)), 2).alias(name) for name, value in effects.items()]))
+
+
+def recommend_products(fact: DataFrame, most: int = 5) -> DataFrame:
+    """The `most` products that suit each customer best among those they never bought.
+
+    Products are related if at least two customers bought both; their likeness is that number
+    over the root of the product of their buyers. A candidate scores the likeness to all that the
+    customer bought. The anonymous member stands for many people and is left out. The table of related
+    products grows with the catalogue, not with the orders."""
+    bought = staged(fact.where(F.col("customer_id") != MISSING_ID).select("customer_id", "product_id").distinct(), "bought")
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    together = (bought.join(bought.select("customer_id", F.col("product_id").alias("other")), "customer_id").where("product_id < other")
+                .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    likeness = F.col("n") / F.sqrt(F.col("a.buyers").cast("double") * F.col("b.buyers"))
+    pairs = together.join(buyers.alias("a"), "product_id").join(buyers.select(F.col("product_id").alias("other"), "buyers").alias("b"), "other") \
+        .select("product_id", "other", likeness.alias("likeness"))
+    related = staged(pairs.union(pairs.select("other", "product_id", "likeness")), "related-products")
+    scores = (bought.join(related, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.round(F.sum("likeness"), 6).alias("score"))
+              .join(bought, ["customer_id", "product_id"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")

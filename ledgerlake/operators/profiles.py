@@ -14,6 +14,7 @@ from ledgerlake import schemas
 from ledgerlake.functions import money
 from ledgerlake.functions.parse import parse_decimal, parse_integer, parse_timestamp
 from ledgerlake.functions.text import MISSING_TOKENS, normalize_id, normalize_label
+from ledgerlake.operators import cleaning, versions
 from ledgerlake.operators.cleaning import raw_rejection_reason, valid_amounts
 from ledgerlake.sources.layers import staged
 
@@ -224,3 +225,31 @@ def product_basket_pairs(silver: DataFrame, min_baskets: int = 2) -> DataFrame:
         F.try_divide(F.col("baskets").cast("double"), F.lit(total).cast("double")).alias("support"),
         (F.col("baskets") / F.col("_ba")).alias("confidence_ab"),
         (F.col("baskets") / F.col("_bb")).alias("confidence_ba")))
+
+
+def revenue_as_known(raw: DataFrame) -> DataFrame:
+    """Each order month's revenue as it was known at the end of every month with deliveries.
+
+    An order counts with its newest version landed by then, so late rows and corrections
+    revise earlier figures. Only the versions that were once the newest are followed: each adds
+    its revenue in the month it landed and takes back that of the version before it."""
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    typed = raw.select(month("landed_at").alias("known_month"), *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)])
+    versions_of_month = versions.first_per_key(typed.filter(cleaning.silver_filter()), ["order_id", "known_month"], versions.version_order())
+    net = money.net_revenue(money.exact("quantity", money.QUANTITY) * money.exact("unit_price", money.PRICE), money.exact("discount_pct", money.DISCOUNT))
+    placed = versions_of_month.withColumn("place", F.row_number().over(Window.partitionBy("order_id").orderBy(*versions.version_order(), "known_month"))) \
+        .select("order_id", "known_month", "place", month("order_date").alias("order_month"), net.alias("net"))
+    in_time = Window.partitionBy("order_id").orderBy("known_month")
+    newest = placed.withColumn("best", F.min("place").over(in_time)).where("place = best")
+    before = F.lag(F.struct("order_month", "net")).over(in_time)
+    events = newest.withColumn("before", before)
+    come = events.select("known_month", "order_month", F.lit(1).alias("orders"), "net")
+    gone = events.where("before is not null").select("known_month", F.col("before.order_month").alias("order_month"), F.lit(-1).alias("orders"), -F.col("before.net"))
+    changes = staged(come.union(gone).groupBy("known_month", "order_month").agg(F.sum("orders").alias("orders"), F.sum("net").alias("net")), "revenue-changes")
+    # From here on there is one row per pair of months.
+    months = raw.select(month("landed_at").alias("as_of")).distinct().withColumn("n", F.row_number().over(Window.orderBy("as_of")))
+    known = (changes.join(months, F.col("known_month") <= F.col("as_of")).groupBy("as_of", "n", "order_month")
+             .agg(F.sum("orders").alias("orders"), money.round_total(F.sum("net")).alias("net_revenue")).where("orders > 0"))
+    last = Window.partitionBy("order_month").orderBy("n")
+    revision = F.when(F.lag("n").over(last) == F.col("n") - 1, F.col("net_revenue") - F.lag("net_revenue").over(last))
+    return known.select(F.col("as_of").alias("known_month"), "order_month", "orders", "net_revenue", revision.cast(money.TOTAL).alias("revision"))

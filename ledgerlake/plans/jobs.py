@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import approx, cleaning, dimensions, facts, marts, models, profiles, quality, versions
+from ledgerlake.operators import approx, cleaning, differences, dimensions, facts, marts, models, profiles, quality, versions
 from ledgerlake.plans import maintenance, pipeline
+from ledgerlake.plans.sales_summary import SalesSummary
 from ledgerlake.plans.silver import SilverStore
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
 from ledgerlake.session import new_run_dir
@@ -212,6 +213,33 @@ def refresh_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.refresh_customers(*_warehouse_and_silver(spark, folder, "customers"))
 
 
+def reclassify_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed, then bring products and their orders' costs up to date; returns the fact."""
+    wh, silver = _warehouse_and_silver(spark, folder, "products")
+    build_warehouse(wh, silver, load_id="feed")
+    return maintenance.reclassify_products(wh, silver)
+
+
+def maintain_sales_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up the stored fact, correct and extend it from the feed, and bring the summary up to date."""
+    wh, silver = _warehouse_and_silver(spark, folder, "sales-mart")
+    summary = SalesSummary(wh, wh.path("sales_summary"))
+    summary.start()
+    maintenance.apply_order_corrections(wh, silver)
+    build_warehouse(wh, silver, load_id="feed")
+    summary.update()
+    return summary.read()
+
+
+def compare_order_facts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the feed loaded in one go (left) and delivery by delivery (right)."""
+    whole, silver = _warehouse_and_silver(spark, folder, "one-load")
+    stepwise = Warehouse(spark, f"{new_run_dir(spark, 'many-loads')}/warehouse", seed=folder)
+    loaded = [(whole, build_warehouse(whole, silver, load_id="feed")),
+              (stepwise, pipeline.load_batches_in_order(stepwise, tables.sales_feed(spark, folder)))]
+    return differences.fact_differences(*[differences.readable_fact(fact, wh.read("dim_representative"), wh.read("dim_time")) for wh, fact in loaded])
+
+
 def repair_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, then mend the warehouse's keys; returns the repaired fact."""
     wh, silver = _warehouse_and_silver(spark, folder, "repair")
@@ -263,6 +291,14 @@ def category_margins_job(spark, folder):
     return marts.category_margins(_gold(spark, folder), _dim(spark, folder, "dim_product"))
 
 
+def revenue_bridge_job(spark, folder):
+    return marts.revenue_bridge(_gold(spark, folder), _dim(spark, folder, "dim_time"), _dim(spark, folder, "dim_product"))
+
+
+def recommend_products_job(spark, folder):
+    return marts.recommend_products(_dim(spark, folder, "fact_order"))
+
+
 def customer_lifetime_value_job(spark, folder):
     return marts.customer_lifetime_value(_gold(spark, folder), _dim(spark, folder, "dim_time"))
 
@@ -382,6 +418,10 @@ def column_null_profile_job(spark, folder):
     return profiles.column_null_profile(tables.sales_feed(spark, folder))
 
 
+def revenue_as_known_job(spark, folder):
+    return profiles.revenue_as_known(tables.sales_feed(spark, folder))
+
+
 def order_version_history_job(spark, folder):
     return profiles.order_version_history(_silver(spark, folder))
 

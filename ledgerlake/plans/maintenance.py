@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.functions import money
 from ledgerlake.functions.text import MISSING_ID, MISSING_LABEL, strip
 from ledgerlake.operators import dimensions, facts, versions
 from ledgerlake.plans.warehouse import Warehouse, plan_load
+from ledgerlake.sources import layers
 from ledgerlake.sources.paths import path_exists
 
 UNKNOWN_KEYS = "fact_order_unknown_keys"
@@ -40,9 +42,11 @@ def apply_order_corrections(wh: Warehouse, silver: DataFrame) -> DataFrame:
         new = new.join(base.select("order_id", F.to_date("order_date").alias("new_day")), "order_id") \
             .select(F.col("order_id").alias("new_id"), "new_day", F.struct(*schemas.FACT_COLUMNS).alias("new"))
         later = F.col("new_id").isNotNull() & (F.col("stored_day").isNull() | (F.col("new_day") > F.col("stored_day")))
-        row = F.when(later, F.col("new")).otherwise(F.struct(*schemas.FACT_COLUMNS))
-        wh.replace("fact_order", stored.join(new, F.col("order_id") == F.col("new_id"), "left")
-                   .select(row.alias("row")).select("row.*"))
+        judged = layers.staged(stored.join(new, F.col("order_id") == F.col("new_id"), "left")
+                               .select(F.struct(*schemas.FACT_COLUMNS).alias("old"), F.when(later, F.col("new")).alias("new")), "corrections")
+        gone_and_come = F.explode(F.array(*[F.struct(F.col(c).alias("row"), F.lit(sign).alias("sign")) for c, sign in (("old", -1), ("new", 1))])).alias("x")
+        changes = judged.where("new is not null").select(gone_and_come).select("x.row.*", "x.sign")
+        wh.replace("fact_order", judged.select(F.coalesce("new", "old").alias("row")).select("row.*"), changes)
         wh.record_loads(wh.spark.createDataFrame([(load_id, 0)], "load_id string, fact_rows bigint"))
         return wh.read("fact_order")
     finally:
@@ -71,6 +75,30 @@ def refresh_customers(wh: Warehouse, silver: DataFrame) -> DataFrame:
         base.unpersist()
 
 
+def reclassify_products(wh: Warehouse, silver: DataFrame) -> DataFrame:
+    """Bring products up to their newest order in `silver`, and restate cost, profit and income of
+    the orders whose product changed sub-category. Revenue never changes.
+
+    An attribute that the newest order leaves unknown keeps its value. The fact is put in place
+    before the products, so after a stop the next run restates the same orders. Returns the fact."""
+    wh.require_finished_loads()
+    base = versions.latest_order_versions(silver).where(F.col("product_id") != MISSING_ID)
+    newest = versions.first_per_key(base.select("product_id", "order_date", "order_id", *schemas.PRODUCT_ATTRIBUTES), ["product_id"],
+                                    [F.col("order_date").desc(), F.col("order_id").desc()]) \
+        .replace(MISSING_LABEL, None, ["category", "sub_category"]).select("product_id", F.struct(*schemas.PRODUCT_ATTRIBUTES).alias("new"))
+    products = layers.staged(wh.read("dim_product").join(newest, "product_id", "left").select(
+        "product_id", F.col("sub_category").alias("held"), *[F.coalesce(f"new.{c}", c).alias(c) for c in schemas.PRODUCT_ATTRIBUTES]), "products")
+    moved = products.where(~F.col("held").eqNullSafe(F.col("sub_category"))).select(F.col("product_id").alias("moved"), F.col("sub_category").alias("now"))
+    fact = wh.read("fact_order").distinct().join(moved, F.col("product_id") == F.col("moved"), "left")
+    cost = money.round_money(money.cost_of_goods_sold(F.col("net_revenue"), F.col("now")))
+    profit = (F.col("net_revenue") - cost).cast(money.MONEY)
+    restated = {"cost_of_goods_sold": cost, "gross_profit": profit, "net_income": (profit - F.col("operating_expenses")).cast(money.MONEY)}
+    wh.replace("fact_order", fact.select(*[F.when(F.col("moved").isNotNull(), restated[c]).otherwise(F.col(c)).alias(c) if c in restated else c
+                                           for c in schemas.FACT_COLUMNS]))
+    wh.replace("dim_product", products)
+    return wh.read("fact_order")
+
+
 def repair_warehouse(wh: Warehouse) -> DataFrame:
     """Make the declared keys hold: one row per order, one member per representative, and
     no fact that points at a missing member.

@@ -22,6 +22,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ LOAD_DELIVERIES_SCHEMA = schemas.schema("source_file string, landed_at timestamp
 LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint, load_number bigint")
 REPLACEMENTS = "replacements"
 REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string, after_load bigint")
+# Ends the folder name of what a replacement changed.
+CHANGES = "_changes"
 # Marks rows with their delivery's number within the load.
 DELIVERY = "delivery"
 
@@ -75,11 +78,15 @@ class Warehouse:
         replacement = self._replacement(name, as_of)
         return self.path(replacement["folder"] if replacement else name)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, changes: DataFrame | None = None) -> None:
         """Give a relation new content, which later loads add to. It is recorded after it is
-        written, so a stop leaves the old content in force. The old files stay."""
+        written, so a stop leaves the old content in force. The old files stay.
+
+        `changes` are the rows that came (`sign` 1) and went (-1), for those who follow the relation."""
         replacement = self._replacement(name)
         folder = f"{name}_{uuid.uuid4().hex}"
+        if changes is not None:
+            changes.select(*schemas.TABLES[name].fieldNames(), F.col("sign").cast("int")).write.parquet(self.path(folder + CHANGES))
         if not rows.isEmpty():
             (rows.select(*schemas.TABLES[name].fieldNames(), F.lit("replaced").alias(LOAD_COLUMN))
              .write.partitionBy(LOAD_COLUMN).parquet(self.path(folder)))
@@ -145,6 +152,27 @@ class Warehouse:
             return self.spark.createDataFrame([], schemas.TABLES[name])
         return appended.where(F.col(LOAD_COLUMN).isin(*load_ids)).drop(LOAD_COLUMN, DELIVERY)
 
+    def fact_sources(self) -> dict[str, Callable[[], DataFrame]]:
+        """What changed the fact, in no order: each finished load and each replacement by name, with
+        a function that reads its rows and their `sign` (1 came, -1 went)."""
+        schema = schemas.TABLES["fact_order"]
+
+        def loaded(load_id: str, number: int) -> DataFrame:
+            rows = self._appended("fact_order", schema, number)
+            rows = rows.where(F.col(LOAD_COLUMN) == load_id) if rows is not None else self.spark.createDataFrame([], schema)
+            return rows.select(*schemas.FACT_COLUMNS, F.lit(1).alias("sign"))
+
+        def changed(folder: str) -> DataFrame:
+            if not path_exists(self.spark, self.path(folder + CHANGES)):
+                raise ValueError(f"{folder} doesn't say what it changed; sum the fact up anew")
+            return self.spark.read.parquet(self.path(folder + CHANGES))
+
+        sources = {r["load_id"]: partial(loaded, r["load_id"], r["load_number"]) for r in self.loads().collect()}
+        if path_exists(self.spark, self.path(REPLACEMENTS)):
+            made = self.spark.read.schema(REPLACEMENTS_SCHEMA).parquet(self.path(REPLACEMENTS)).where("relation = 'fact_order'")
+            sources |= {r["folder"]: partial(changed, r["folder"]) for r in made.collect()}
+        return sources
+
     def rows_by_delivery(self, name: str) -> DataFrame:
         """The rows that finished loads added, with the load and the delivery that brought them."""
         appended = self._appended(name, schemas.TABLES[name])
