@@ -93,7 +93,7 @@ def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
     whose newest version names a representative, since other batches drop it). New
     surrogate ids are numbered by batch and natural key after the stored maximum, which
     equals numbering each batch after the ids of those before it."""
-    stored = {name: wh.read(name, exclude_load=load_id) for name in schemas.TABLES}
+    stored = {name: wh.read(name, exclude_load=load_id) for name in schemas.DIMENSIONS}
     by_first_batch = [F.col("number").asc(), F.col("order_date").asc(), F.col("order_id").asc()]
 
     def members(key: str, dim: DataFrame) -> DataFrame:
@@ -110,8 +110,7 @@ def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
     reps = numbered(base, "sales_rep", "rep_id", stored["dim_representative"]).select("rep_id", "sales_rep")
     days = numbered(base.withColumn("date", F.to_date("order_date")), "date", "time_id", stored["dim_time"])
     days = days.select("time_id", "date", *[v.alias(k) for k, v in dimensions.calendar_parts(F.col("date")).items()])
-    orders = (versions.first_per_key(base.where(F.col("sales_rep").isNotNull()), ["order_id"], [F.col("number").asc()])
-              .join(stored["fact_order"].select("order_id"), "order_id", "left_anti"))
+    orders = wh.not_stored(versions.first_per_key(base.where(F.col("sales_rep").isNotNull()), ["order_id"], [F.col("number").asc()]), load_id)
     fact = facts.fact_order_build(orders, products=stored["dim_product"].unionByName(products),
                                   reps=stored["dim_representative"].unionByName(reps), calendar=stored["dim_time"].unionByName(days),
                                   carry=("number",)).withColumnRenamed("number", DELIVERY)

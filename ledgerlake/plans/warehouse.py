@@ -31,6 +31,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from ledgerlake import schemas
 from ledgerlake.operators import dimensions, facts, quality, versions
 from ledgerlake.sources import tables
+from ledgerlake.sources.order_index import OrderIndex
 from ledgerlake.sources.paths import path_exists
 
 log = logging.getLogger(__name__)
@@ -74,6 +75,11 @@ class Warehouse:
             made = made.where(F.coalesce("after_load", F.lit(0)) < as_of)
         return made.agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
 
+    def generation(self, name: str) -> int:
+        """How often a relation got new content."""
+        replacement = self._replacement(name)
+        return replacement["number"] if replacement else 0
+
     def _rows_path(self, name: str, as_of: int | None = None) -> str:
         replacement = self._replacement(name, as_of)
         return self.path(replacement["folder"] if replacement else name)
@@ -180,6 +186,21 @@ class Warehouse:
             return self.spark.createDataFrame([], schemas.TABLES[name]).withColumns({DELIVERY: F.lit(0), LOAD_COLUMN: F.lit("")})
         return self.finished(appended)
 
+    def not_stored(self, orders: DataFrame, load_id: str) -> DataFrame:
+        """The rows of `orders` that the fact doesn't hold yet, seen from a load.
+
+        The first load compares them with the fact itself. From the second on an index of the stored
+        ids pays: it is made once for each content of the fact, and each load adds its own ids."""
+        loads = [r[LOAD_COLUMN] for r in self.loads().collect()]  # one per load
+        if not loads:
+            return orders.join(self.read("fact_order", exclude_load=load_id).select("order_id"), "order_id", "left_anti").select(*orders.columns)
+        index = OrderIndex(self.spark, self.path(f"order_index_{self.generation('fact_order')}"))
+        covered = index.covered()
+        missing = [load for load in loads if load not in (covered or ())]
+        if missing:
+            index.add(self.read("fact_order", exclude_load=load_id) if covered is None else self.read_loads("fact_order", missing), missing)
+        return index.not_held(orders)
+
     def write_load(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Replace one load's partition of a relation and leave all others alone."""
         if rows.isEmpty():
@@ -246,7 +267,7 @@ class LoadPlan:
 
 def plan_load(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
     """New dimension members, then fact rows whose order is not yet stored."""
-    stored = {name: wh.read(name, exclude_load=load_id) for name in schemas.TABLES}
+    stored = {name: wh.read(name, exclude_load=load_id) for name in schemas.DIMENSIONS}
     new_customers = dimensions.dim_customer_load(base, stored["dim_customer"])
     new_products = dimensions.dim_product_load(base, stored["dim_product"])
     new_reps = dimensions.dim_representative_load(base, stored["dim_representative"])
@@ -256,10 +277,10 @@ def plan_load(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
         products=stored["dim_product"].unionByName(new_products),
         reps=stored["dim_representative"].unionByName(new_reps),
         calendar=stored["dim_time"].unionByName(new_days),
-    ).join(stored["fact_order"].select("order_id"), "order_id", "left_anti")
+    )
     return LoadPlan(base, {
         "dim_customer": new_customers, "dim_product": new_products,
-        "dim_representative": new_reps, "dim_time": new_days, "fact_order": fact,
+        "dim_representative": new_reps, "dim_time": new_days, "fact_order": wh.not_stored(fact, load_id),
     })
 
 
