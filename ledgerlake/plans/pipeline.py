@@ -158,7 +158,7 @@ GROUP BY r.status_recorrencia
 
 
 def export_warehouse(wh: Warehouse, out: str) -> DataFrame:
-    """Export the gold relations as headed CSV and Parquet (replacing earlier exports)
+    """Export the gold relations as headed CSV and Parquet (in place of earlier exports)
     and report the rows read back from each CSV export."""
     relations = gold_relations(wh)
     layers.export_gold(relations, out)

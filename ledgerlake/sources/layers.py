@@ -8,12 +8,15 @@ header name and cast to their declared types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from ledgerlake import schemas
 from ledgerlake.session import new_run_dir
+from ledgerlake.sources.paths import path_exists
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -91,15 +94,33 @@ def scan_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return read_table(spark, path, schemas.SILVER_SCHEMA, fmt)
 
 
-def export_gold(relations: dict[str, DataFrame], out: str, formats: tuple[str, ...] = ("csv", "parquet")) -> dict[str, dict[str, str]]:
-    """Write each relation to `out/<format>/<name>`, replacing earlier exports."""
-    paths: dict[str, dict[str, str]] = {}
+EXPORTS_SCHEMA = schemas.schema("number int, folder string")
+
+
+def export_gold(relations: dict[str, DataFrame], out: str, formats: tuple[str, ...] = ("csv", "parquet")) -> str:
+    """Write each relation to `<new folder>/<format>/<name>` below `out` and return that folder.
+
+    The table `out/exports` names the exports in order, the last being in force. It is written when
+    all relations are, so the relations change together: after a stop the earlier ones stay in force."""
+    out = out.rstrip("/")
+    spark = next(iter(relations.values())).sparkSession
+    folder = f"export-{uuid.uuid4().hex}"
     for name, df in relations.items():
         for fmt in formats:
-            paths.setdefault(name, {})[fmt] = write_table(df, f"{out.rstrip('/')}/{fmt}/{name}", fmt)
-    return paths
+            write_table(df, f"{out}/{folder}/{fmt}/{name}", fmt)
+    last = current_export(spark, out)
+    spark.createDataFrame([(last[0] + 1 if last else 1, folder)], EXPORTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/exports")
+    return f"{out}/{folder}"
+
+
+def current_export(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """The number and folder of the export in force, if there is one."""
+    if not path_exists(spark, f"{out.rstrip('/')}/exports"):
+        return None
+    exports = spark.read.schema(EXPORTS_SCHEMA).parquet(f"{out.rstrip('/')}/exports")
+    return tuple(exports.agg(F.max(F.struct("number", "folder")).alias("last")).first()["last"])
 
 
 def scan_gold(spark: SparkSession, out: str, name: str, schema: StructType, fmt: str = "csv") -> DataFrame:
-    """Read one exported relation back, for audits."""
-    return read_table(spark, f"{out.rstrip('/')}/{fmt}/{name}", schema, fmt)
+    """Read one relation of the export in force, for audits."""
+    return read_table(spark, f"{out.rstrip('/')}/{current_export(spark, out)[1]}/{fmt}/{name}", schema, fmt)
