@@ -18,6 +18,7 @@ from ledgerlake.functions.parse import parse_decimal, parse_integer
 from ledgerlake.functions.text import strip
 from ledgerlake.operators.cleaning import clean_sales
 from ledgerlake.operators.versions import latest_order_versions
+from ledgerlake.sources.layers import staged
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -152,8 +153,8 @@ SELECT s.n AS source_orders, g.n AS gold_orders, s.n = g.n AS passed FROM s, g
 
 def reconcile_revenue(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Gross revenue recomputed from the raw feed against the fact's stored gross revenue
-    (distinct fact rows), both to cents."""
-    gold = fact.distinct()
+    (one row per order, as others are copies), both to cents."""
+    gold = fact.dropDuplicates(["order_id"])
     gold_revenue = gold.select(money.round_total(F.coalesce(F.sum("gross_revenue"), F.lit(0)))).scalar()
     return (raw.agg(source_revenue(raw).alias("source_revenue"))
             .withColumn("gold_revenue", gold_revenue)
@@ -163,7 +164,7 @@ def reconcile_revenue(raw: DataFrame, fact: DataFrame) -> DataFrame:
 def audit_gold(raw: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
     """Headline totals of the fact and three pass/fail checks: order count and gross
     revenue against the raw feed, and products missing from the dimension."""
-    gold = fact.distinct()
+    gold = fact.dropDuplicates(["order_id"])
     zero = F.lit(0).cast(money.TOTAL)
     totals = gold.agg(
         F.coalesce(F.sum("net_revenue").cast(money.TOTAL), zero).alias("net_revenue"),
@@ -188,7 +189,7 @@ def trace_order_outcomes(raw: DataFrame, gold: DataFrame) -> DataFrame:
     """What became of every order of the raw feed: already stored, rejected by cleaning,
     dropped for lack of a representative, or loaded; and how its revenue in the feed
     differs from the fact's. `gold` is the stored fact, one row per order."""
-    silver = clean_sales(raw)
+    silver = staged(clean_sales(raw), "silver")  # read twice below
     feed = raw.groupBy(parse_integer("order_id").alias("order_id")) \
         .agg(F.count(F.lit(1)).alias("feed_rows"), source_revenue(raw).alias("feed_revenue")).where("order_id is not null")
     clean = silver.groupBy("order_id").agg(F.count(F.lit(1)).alias("clean_rows"))

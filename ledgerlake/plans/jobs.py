@@ -363,7 +363,7 @@ def check_unique_keys_job(spark, folder):
 
 def check_foreign_keys_job(spark, folder):
     stored = _stored(spark, folder)
-    return quality.check_foreign_keys(stored["fact_order"].distinct(),
+    return quality.check_foreign_keys(_gold(spark, folder),
                                       {k: v for k, v in stored.items() if k != "fact_order"})
 
 
@@ -457,7 +457,7 @@ def approx_ticket_quantiles_job(spark, folder):
 
 
 def approx_top_products_job(spark, folder):
-    return approx.approx_top_products(_silver(spark, folder))
+    return approx.approx_top_products(_stored_silver(spark, folder))
 
 
 def sampled_revenue_estimate_job(spark, folder):
