@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, language, line_dedup, mixing, packing, private, quality, scoring, simhash, spelling, urls
+from ledgerlake.llm import exact_dedup, language, line_dedup, mixing, packing, private, quality, scoring, simhash, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, row string, name string, body string, draw int"
@@ -258,16 +258,6 @@ def test_url_words_have_counts_of_their_own(spark):
     assert [got[i] for i in range(9)] == ["allow"] * 3 + ["block"] * 4 + ["allow"] * 2
 
 
-def test_spelling_probabilities_add_up():
-    words = [b"", b"a", b"b", b"ab", b"ba", b"abab"]
-    keys, _ = spelling.symbols(words * 9)
-    different, counts = np.unique(keys, return_counts=True)
-    model = spelling.Spelling(different, counts, np.zeros(0, np.int64), np.zeros(0, np.int64))
-    firsts = [model.levels[4][1][model.levels[4][0] >> 9 == context].tolist() for context in model.levels[4][2]]
-    assert all(sum(10 ** p for p in group) < 1 for group in firsts)
-    assert model.log10([b"abab"])[0] > model.log10([b"zzzz"])[0]
-
-
 def test_scores_match_word_counts(docs, texts):
     tokens = {i: (t or "").encode().lower().split() + [b""] for i, t in texts.items()}
     counts = Counter(w for i, words in tokens.items() if i % 4 for w in words)
@@ -277,7 +267,58 @@ def test_scores_match_word_counts(docs, texts):
     for i, words in tokens.items():
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert got[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + kinds + 1)) for w in words))
-        assert got[i].score < 0
+
+
+def plain_pair_model(trained, sweeps):
+    """P(word | word before) by dictionaries; None stands for all unseen words."""
+    key = lambda w: np.uint64(xxhash.xxh64_intdigest(w))
+    stir = lambda x: scoring._stirred(np.array([x], np.uint64))
+    seat = lambda n, new, discount, k, sweep: scoring.seated(np.array([n]), np.array([new]), discount, np.array(k, np.uint64).reshape(1), sweep)[0]
+    d1, s1, d2, s2 = scoring.WORD_DISCOUNT, scoring.WORD_STRENGTH, scoring.PAIR_DISCOUNT, scoring.PAIR_STRENGTH
+    seen = Counter(w for words in trained for w in words)
+    pairs = Counter(p for words in trained for p in zip([b"", *words], words))
+    tables, word_tables, states = dict.fromkeys(pairs, 1), dict.fromkeys(seen, 1), []
+    for sweep in range(sweeps + 1):
+        if sweep:
+            opened, single = states[-1][1:]
+            tables = {(u, w): seat(n, (s2 + d2 * opened[u]) * single[w], d2, stir(stir(key(u)) + key(w)), sweep) for (u, w), n in pairs.items()}
+        opened, guests = Counter(), Counter()
+        for (u, w), t in tables.items():
+            opened[u] += t
+            guests[w] += t
+        if sweep:
+            new = (s1 + d1 * sum(word_tables.values())) / (len(seen) + 1)
+            word_tables = {w: seat(int(guests[w]), new, d1, key(w), sweep) for w in seen}
+        base = (s1 + d1 * sum(word_tables.values())) / (len(seen) + 1)
+        single = {w: (guests[w] - d1 * word_tables.get(w, 0) + base) / (s1 + sum(guests.values())) for w in [*seen, None]}
+        states.append((tables, opened, single))
+
+    def chance(u, w):
+        return np.mean([(pairs[u, w] - d2 * t.get((u, w), 0) + (s2 + d2 * o[u]) * one.get(w, one[None])) / (s2 + seen[u]) for t, o, one in states[1:]])
+    return chance, seen
+
+
+def test_scores_match_a_plain_model_of_word_pairs(docs, texts):
+    tokens = {i: (t or "").encode().lower().split() + [b""] for i, t in texts.items()}
+    chance, seen = plain_pair_model([words for i, words in tokens.items() if i % 4], 2)
+    for context in (b"", b"one", b"never seen", max(seen, key=seen.get)):
+        assert sum(chance(context, w) for w in [*seen, None]) == pytest.approx(1)
+    # Small blocks and parts, so that words and pairs meet again in other blocks.
+    got = scoring.scored(docs, F.col("doc_id") % 4 == 0, block_tokens=3000, part_keys=500)
+    for r in got.collect():
+        words = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(u, w)) for u, w in zip([b"", *words], words)))
+
+
+def test_word_order_and_repeated_rows_change_scores(spark):
+    line = "the small cat sat on a warm mat and slept until noon"
+    mixed_up = " ".join(sorted(line.split()))
+    rows = [(1, line), (1, line), (None, line), (2, mixed_up), (3, None)]
+    held = F.coalesce(F.col("doc_id") == 2, F.lit(False))
+    got = scoring.scored(spark.createDataFrame(rows, "doc_id long, text string"), held).collect()
+    assert sorted((r.doc_id or 0) for r in got) == [0, 1, 1, 2, 3]
+    scores = {r.doc_id: r.score for r in got}
+    assert scores[1] == scores[None] > scores[2] + 3 and got[0].train_tokens == 3 * 13 + 1
 
 
 def test_empty_tables_give_empty_results(docs, tokenizer):
