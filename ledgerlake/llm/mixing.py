@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import WORD_PATTERN, corpus_table, stored
+from ledgerlake.llm.tables import WORD_PATTERN, corpus_table, numbered, stored
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 250_000
@@ -64,6 +64,12 @@ def apportioned(votes: DataFrame, within: list[str], seats: Column, tie: list[st
         .select(*votes.columns, "blocks")
 
 
+def _sizes(docs: DataFrame, doc_id: Column, text: Column, source: Column, seed: int, *more: Column) -> DataFrame:
+    words = F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return stored(docs.select(doc_id.alias("doc_id"), source.alias("source"), F.xxhash64(F.lit(seed), doc_id, text).alias("draw"),
+                              words.alias("size"), *more), "mix-sizes")
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           weights=WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, block_words: int = BLOCK_WORDS,
           shard_words: int = SHARD_WORDS, seed: int = 7) -> DataFrame:
@@ -73,10 +79,14 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     times, or in part where a shard's last block ends within it. The same rows give the
     same mix, however they are stored. A null source is a source of its own; an empty
     table gives an empty result."""
-    seeded = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    sizes = stored(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), seeded.alias("draw"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+    sizes = _sizes(docs, F.col(id_col), F.col(text_col), F.col(source_col), seed)
+    return _taken(sizes, weights, share, most, block_words, shard_words) \
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "draw")
+
+
+def _taken(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, block_words: int = BLOCK_WORDS,
+           shard_words: int = SHARD_WORDS) -> DataFrame:
+    """Add source_size, target and taken to `_sizes`. Rows alike in all columns may swap places."""
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     total_blocks = F.floor(F.sum("votes").over(Window.partitionBy("mix")) / block_words + 0.5).cast("long")
     by_source = apportioned(targets.withColumn("votes", F.col("target")).withColumn("mix", F.lit(0)),
@@ -91,7 +101,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
                         ["source"], F.col("source_blocks"), ["shard"]) \
         .select(F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), "shard_size",
                 F.least(F.col("blocks") * block_words, F.col("shard_size") * most).alias("quota"))
-    before = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("draw", "doc_id", "size")
+    before = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("draw", "doc_id", "size", *[c for c in sizes.columns if c == "row"])
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
     last = F.col("quota") - F.col("rounds") * F.col("shard_size") - F.col("before")
@@ -99,27 +109,23 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
             .join(dealt, placed["source"].eqNullSafe(dealt["of_source"]) & (F.col("shard") == F.col("of_shard")))
             .withColumn("rounds", rounds)
             .withColumn("taken", (F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least("size", last))).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "draw"))
+            .select(*[placed[c] for c in sizes.columns], "source_size", "target", "taken"))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                  **options) -> DataFrame:
+                  seed: int = 7, **options) -> DataFrame:
     """The mixed corpus: each document once per time it is taken, the last time cut to the
-    words taken. Documents that the mix leaves out are gone. All columns stay."""
-    seed = options.get("seed", 7)
-    taken = mixed(docs, id_col, text_col, source_col, **options).filter("taken > 0") \
-        .select(F.col("doc_id").alias("mix_id"), F.col("draw").alias("mix_draw"), F.struct("size", "taken").alias("mix"))
-    taken = taken.dropDuplicates(["mix_id", "mix_draw"])
-    joined = docs.join(taken, docs[id_col].eqNullSafe(F.col("mix_id"))
-                       & (F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]) == F.col("mix_draw")))
-    words = F.explode(F.expr("transform(sequence(1, cast(ceil(mix.taken / mix.size) as int)), "
-                             "i -> least(mix.size, mix.taken - (i - 1) * mix.size))"))
+    words taken. Documents that the mix leaves out are gone. All columns stay, whatever their
+    names. Repeated rows are documents of their own."""
+    rows, doc = numbered(docs, "mix-rows"), F.col("doc")
+    text = doc[text_col]
+    taken = _taken(_sizes(rows, doc[id_col], text, doc[source_col], seed, F.col("row")), **options).filter("taken > 0")
+    times = F.explode(F.expr("transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))"))
     # A split behind each word keeps the white space between words as it was.
-    pieces = F.split(docs[text_col], r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(F.col("mix_words") < F.col("mix.size"), F.array_join(F.slice(pieces, F.lit(1), F.col("mix_words").cast("int")), "")) \
-        .otherwise(docs[text_col])
-    columns = [cut.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.withColumn("mix_words", words).select(*columns)
+    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), "")).otherwise(text)
+    return rows.join(taken.select("row", "size", "taken"), "row").withColumn("words", times) \
+        .select(*[(cut if c == text_col else doc[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

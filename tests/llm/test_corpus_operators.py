@@ -269,6 +269,16 @@ def test_scores_match_word_counts(docs, texts):
         assert got[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + kinds + 1)) for w in words))
 
 
+def test_mix_takes_repeated_rows_one_by_one(spark):
+    # Made-up texts; each row is delivered four times, and the columns' names clash with the mix's own.
+    rows = [(i if i % 5 else None, f"w{i} " * (i % 9 + 1) if i % 7 else None, f"s{i % 2}", i, i, "x") for i in range(40)] * 4
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int, taken int, row string")
+    planned = mixing.mixed(table, block_words=4).agg(F.sum("taken")).first()[0]
+    mix = mixing.mix_documents(table, block_words=4)
+    assert mix.columns == table.columns
+    assert mix.select(F.sum(F.regexp_count("text", F.lit(WORD.pattern)))).first()[0] == planned > 0
+
+
 def plain_pair_model(trained, sweeps):
     """P(word | word before) by dictionaries; None stands for all unseen words."""
     key = lambda w: np.uint64(xxhash.xxh64_intdigest(w))
