@@ -146,13 +146,14 @@ class _Block:
         self.words = np.cumsum(_unpacked(row["words"], row["n_words"], np.uint64), dtype=np.uint64)
         self.learned = np.repeat(~np.array(self.held, bool), self.sizes)
         # The word before a document's first one is the end of another document.
-        pairs, pair_of = np.unique(np.roll(self.ids, 1) * len(self.words) + self.ids, return_inverse=True)
-        left, right = np.divmod(pairs, len(self.words))
-        keys = _stirred(_stirred(self.words[left]) + self.words[right])
-        order = np.argsort(keys, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        self.keys, self.left, self.right, self.pair_of = keys[order], left[order], right[order], rank[pair_of]
+        before = np.roll(self.ids, 1)
+        keys = _stirred(_stirred(self.words)[before] + self.words[self.ids])
+        order = np.argsort(keys)
+        new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+        self.pair_of = np.empty(len(order), np.int64)
+        self.pair_of[order] = np.cumsum(new) - 1
+        first = order[new]
+        self.keys, self.left, self.right = keys[first], before[first], self.ids[first]
 
     def sent(self, keys: np.ndarray, counts: list[np.ndarray], parts: int) -> pa.Table:
         """One row for each part of the hash range that holds any of the keys."""
@@ -164,25 +165,22 @@ class _Block:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in SENT.split(", ")])
 
-    def seatings(self, answers: pa.Table, parent: WordRestaurant, last: int):
-        """(reported, pair counts, [(tables of pairs, word totals) per sweep]) up to sweep `last`,
-        whose own word totals may not be known yet."""
-        known = {}
-        for row in sorted(answers.to_pylist(), key=lambda r: (r["sweep"], r["part"])):
-            kinds = 3 if row["sweep"] == 0 else 2
-            known.setdefault(row["sweep"], []).append(_unpacked(row["totals"], kinds * row["n"]).reshape(kinds, -1))
-        known = {sweep: np.concatenate(totals, axis=1) for sweep, totals in known.items()}
-        counts, reported = known[PAIRS]
-        out = []
-        for sweep in range(last + 1):
-            if sweep == 0:
-                tables = np.minimum(counts, 1).astype(float)
-            else:
-                opened, guests = known[sweep - 1][:2]
-                new = (PAIR_STRENGTH + PAIR_DISCOUNT * opened)[self.left] * parent.shares(sweep - 1, self.words, guests)[self.right]
-                tables = seated(counts, new, PAIR_DISCOUNT, self.keys, sweep)
-            out.append((tables, known.get(sweep)))
-        return reported, counts, out
+    def tables(self, sweep: int, counts: np.ndarray, opened: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Tables of the pairs in a sweep, given the contexts' tables and words' probabilities before it."""
+        shared = np.flatnonzero(counts > 1)  # a single customer has a table alone
+        new = (PAIR_STRENGTH + PAIR_DISCOUNT * opened[self.left[shared]]) * shares[self.right[shared]]
+        tables = np.minimum(counts, 1).astype(float)
+        tables[shared] = seated(counts[shared], new, PAIR_DISCOUNT, self.keys[shared], sweep)
+        return tables
+
+
+def _totals(answers: pa.Table) -> dict[int, np.ndarray]:
+    """What the parts answered, by sweep, in the order of the block's words or pairs."""
+    out = {}
+    for row in sorted(answers.to_pylist(), key=lambda r: (r["sweep"], r["part"])):
+        kinds = 3 if row["sweep"] == 0 else 2
+        out.setdefault(row["sweep"], []).append(_unpacked(row["totals"], kinds * row["n"]).reshape(kinds, -1))
+    return {sweep: np.concatenate(totals, axis=1) for sweep, totals in out.items()}
 
 
 def _send_pairs(parts: int):
@@ -195,9 +193,13 @@ def _send_pairs(parts: int):
 def _send_tables(sweep: int, parent: WordRestaurant, parts: int):
     """Tables that this block reports: by the context they stand in, and by the word they serve."""
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table)
-        reported, _, seatings = block.seatings(answers, parent, sweep)
-        tables = seatings[sweep][0] * reported
+        block, known = _Block(table), _totals(answers)
+        counts = known[PAIRS][0] * known[PAIRS][1]  # of the pairs that this block reports
+        if sweep == 0:
+            tables = np.minimum(counts, 1)
+        else:
+            opened, guests = known[sweep - 1][:2]
+            tables = block.tables(sweep, counts, opened, parent.shares(sweep - 1, block.words, guests))
         sums = [np.bincount(side, tables, len(block.words)) for side in (block.left, block.right)]
         if sweep == 0:
             sums.append(np.bincount(block.ids, block.learned, len(block.words)))
@@ -233,13 +235,14 @@ def _add_up(sweep: int, parent: WordRestaurant | None):
 
 def _score(parent: WordRestaurant, sweeps: int, tokens: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(table)
-        _, counts, seatings = block.seatings(answers, parent, sweeps)
-        seen = seatings[0][1][2]
-        chances = np.zeros(len(counts))
+        block, known = _Block(table), _totals(answers)
+        counts, (opened, guests, seen) = known[PAIRS][0], known[0]
+        shares, chances = parent.shares(0, block.words, guests), np.zeros(len(counts))
         for sweep in range(1, sweeps + 1):
-            tables, (opened, guests) = seatings[sweep]
-            rest = (PAIR_STRENGTH + PAIR_DISCOUNT * opened)[block.left] * parent.shares(sweep, block.words, guests)[block.right]
+            tables = block.tables(sweep, counts, opened, shares)
+            opened, guests = known[sweep]
+            shares = parent.shares(sweep, block.words, guests)
+            rest = (PAIR_STRENGTH + PAIR_DISCOUNT * opened)[block.left] * shares[block.right]
             chances += (counts - PAIR_DISCOUNT * tables + rest) / (PAIR_STRENGTH + seen[block.left]) / sweeps
         base = np.log10((seen + 1) / (tokens + parent.sums[0][0] + 1))
         begins = np.cumsum(block.sizes) - block.sizes
@@ -277,7 +280,8 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
                      .groupBy("part").applyInArrow(_add_up(PAIRS, None), ANSWERS), "pair-counts")
     parent = WordRestaurant()
     for sweep in range(sweeps + 1):
-        sent = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_send_tables(sweep, parent, word_parts), SENT)
+        needed = answers.filter(F.col("sweep").isin(PAIRS, sweep - 1))
+        sent = blocks.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_send_tables(sweep, parent, word_parts), SENT)
         totals = stored(sent.groupBy("part").applyInArrow(_add_up(sweep, parent), ANSWERS), "word-tables")
         sums = totals.agg(*[F.coalesce(F.sum(F.get("sums", F.lit(i))), F.lit(0.0)) for i in range(3)]).first()
         parent = WordRestaurant((*parent.sums, tuple(sums)))
