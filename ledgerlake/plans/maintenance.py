@@ -28,27 +28,23 @@ def apply_order_corrections(wh: Warehouse, silver: DataFrame) -> DataFrame:
 
     Dimension members that the corrected orders need are appended first. Orders not yet
     stored are left to the regular load. A stored order without a known day counts as
-    older than any other. Returns the whole fact."""
+    older than any other. Only the slices of the fact that hold corrected orders are written.
+    Returns the distinct rows of the whole fact."""
     wh.require_finished_loads()
     base = versions.latest_order_versions(silver).persist()
     try:
-        days = wh.read("dim_time").select("time_id", F.col("date").alias("stored_day"))
-        stored = wh.read("fact_order").distinct().join(days, "time_id", "left")
         load_id = f"corrections-{uuid.uuid4().hex}"
         members = plan_load(wh, base, load_id).new_rows
         for name in schemas.DIMENSIONS:
             wh.write_load(name, members[name], load_id)
+        days = wh.read("dim_time").select("time_id", F.col("date").alias("stored_day"))
         new = facts.fact_order_build(base, wh.read("dim_product"), wh.read("dim_representative"), wh.read("dim_time"))
-        new = new.join(base.select("order_id", F.to_date("order_date").alias("new_day")), "order_id") \
-            .select(F.col("order_id").alias("new_id"), "new_day", F.struct(*schemas.FACT_COLUMNS).alias("new"))
-        later = F.col("new_id").isNotNull() & (F.col("stored_day").isNull() | (F.col("new_day") > F.col("stored_day")))
-        judged = layers.staged(stored.join(new, F.col("order_id") == F.col("new_id"), "left")
-                               .select(F.struct(*schemas.FACT_COLUMNS).alias("old"), F.when(later, F.col("new")).alias("new")), "corrections")
-        gone_and_come = F.explode(F.array(*[F.struct(F.col(c).alias("row"), F.lit(sign).alias("sign")) for c, sign in (("old", -1), ("new", 1))])).alias("x")
-        changes = judged.where("new is not null").select(gone_and_come).select("x.row.*", "x.sign")
-        wh.replace("fact_order", judged.select(F.coalesce("new", "old").alias("row")).select("row.*"), changes)
+        new = new.join(base.select("order_id", F.to_date("order_date").alias("new_day")), "order_id")
+        stored = wh.read("fact_order").select("order_id", "time_id").join(days, "time_id", "left").drop("time_id")
+        later = new.join(stored, "order_id").where("stored_day is null or new_day > stored_day").select(*schemas.FACT_COLUMNS).distinct()
+        wh.revise("fact_order", layers.staged(later, "corrections"))
         wh.record_loads(wh.spark.createDataFrame([(load_id, 0)], "load_id string, fact_rows bigint"))
-        return wh.read("fact_order")
+        return wh.read("fact_order").distinct()
     finally:
         base.unpersist()
 

@@ -14,17 +14,20 @@ Readers see finished loads only, and can go back: the log numbers the loads, and
 replacement of a relation says after which load it was made, so `as_of` reads a relation
 as any earlier load left it. A load that takes several deliveries marks its rows with the
 delivery that brought them, so that the state between two deliveries can be read too.
+
+Few corrected rows don't cost a relation written anew. Its keys hash into slices, and a
+revision writes only the slices that it touches, as a layer over what was there before.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -43,68 +46,119 @@ LOAD_DELIVERIES = "load_deliveries"
 LOAD_DELIVERIES_SCHEMA = schemas.schema("source_file string, landed_at timestamp_ntz, number int, load_id string")
 LOAD_LOG_SCHEMA = schemas.schema("load_id string, finished_at timestamp_ntz, fact_rows bigint, load_number bigint")
 REPLACEMENTS = "replacements"
-REPLACEMENTS_SCHEMA = schemas.schema("relation string, number int, folder string, after_load bigint")
+# Without renewed slices, a replacement holds the whole relation.
+REPLACEMENTS_SCHEMA = "relation string, number int, folder string, after_load bigint, slices bigint, renewed array<bigint>"
 # Ends the folder name of what a replacement changed.
 CHANGES = "_changes"
 # Marks rows with their delivery's number within the load.
 DELIVERY = "delivery"
+SLICE_ROWS = 1_000_000
+# A relation of so many layers is written whole by its next revision.
+MOST_LAYERS = 8
 
 
 class LoadRejected(RuntimeError):
     """A load found key violations in its rows, or another load unfinished; nothing was written."""
 
 
+@dataclass(frozen=True)
+class Layer:
+    """A folder of a relation's rows. If it renews slices, it takes their place in all earlier layers."""
+
+    number: int
+    folder: str
+    slices: int | None = None
+    renewed: tuple[int, ...] = ()
+
+
+def _slice(name: str, slices: int) -> str:
+    """SQL for the slice that a row of a relation belongs to, by its key."""
+    return f"pmod(xxhash64({schemas.PRIMARY_KEYS[name]}), {slices})"
+
+
+def _in_slices(name: str, slices: int, numbers: Iterable[int]) -> Column:
+    return F.expr(f"{_slice(name, slices)} IN ({', '.join(map(str, numbers))})")
+
+
+def _not_renewed(name: str, rows: DataFrame, later: list[Layer]) -> DataFrame:
+    """The rows of a layer that no later one replaces."""
+    for layer in later:
+        rows = rows.where(~_in_slices(name, layer.slices, layer.renewed))
+    return rows
+
+
 class Warehouse:
     """Handle on a warehouse folder (and an optional read-only seed folder)."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, slice_rows: int = SLICE_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.slice_rows = slice_rows
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _replacement(self, name: str, as_of: int | None = None) -> Row | None:
-        """The newest (number, folder) that took the place of a relation's first content
-        (before the load numbered `as_of` finished)."""
+    def _layers(self, name: str, as_of: int | None = None) -> list[Layer]:
+        """What a relation consists of (before the load numbered `as_of` finished): its last whole
+        content, then the layers that renewed slices of it."""
+        layers = [Layer(0, name)]
         if not path_exists(self.spark, self.path(REPLACEMENTS)):
-            return None
+            return layers
         made = self.spark.read.schema(REPLACEMENTS_SCHEMA).parquet(self.path(REPLACEMENTS)).where(F.col("relation") == name)
         if as_of is not None:
             made = made.where(F.coalesce("after_load", F.lit(0)) < as_of)
-        return made.agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
+        for r in made.orderBy("number").collect():  # one per replacement
+            layer = Layer(r["number"], r["folder"], r["slices"], tuple(r["renewed"] or ()))
+            layers = [*layers, layer] if layer.renewed else [layer]
+        return layers
 
     def generation(self, name: str) -> int:
-        """How often a relation got new content."""
-        replacement = self._replacement(name)
-        return replacement["number"] if replacement else 0
-
-    def _rows_path(self, name: str, as_of: int | None = None) -> str:
-        replacement = self._replacement(name, as_of)
-        return self.path(replacement["folder"] if replacement else name)
+        """Changes when a relation gets whole new content, and not when slices are renewed."""
+        return self._layers(name)[0].number
 
-    def replace(self, name: str, rows: DataFrame, changes: DataFrame | None = None) -> None:
-        """Give a relation new content, which later loads add to. It is recorded after it is
-        written, so a stop leaves the old content in force. The old files stay.
+    def replace(self, name: str, rows: DataFrame, changes: DataFrame | None = None,
+                slices: int | None = None, renewed: list[int] | None = None) -> None:
+        """Give a relation (or its `renewed` ones of so many `slices`) new content, which later loads add to.
+        It is recorded after it is written, so a stop leaves the old content in force. The old files stay.
 
         `changes` are the rows that came (`sign` 1) and went (-1), for those who follow the relation."""
-        replacement = self._replacement(name)
         folder = f"{name}_{uuid.uuid4().hex}"
         if changes is not None:
             changes.select(*schemas.TABLES[name].fieldNames(), F.col("sign").cast("int")).write.parquet(self.path(folder + CHANGES))
         if not rows.isEmpty():
             (rows.select(*schemas.TABLES[name].fieldNames(), F.lit("replaced").alias(LOAD_COLUMN))
              .write.partitionBy(LOAD_COLUMN).parquet(self.path(folder)))
-        self.spark.createDataFrame([(name, replacement["number"] + 1 if replacement else 1, folder, self.last_load())], REPLACEMENTS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.path(REPLACEMENTS))
-
-    def _appended(self, name: str, schema: StructType, as_of: int | None = None) -> DataFrame | None:
-        path = self._rows_path(name, as_of)
-        if not path_exists(self.spark, path):
-            return None
+        made = (name, self._layers(name)[-1].number + 1, folder, self.last_load(), slices, renewed)
+        self.spark.createDataFrame([made], REPLACEMENTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(REPLACEMENTS))
+
+    def revise(self, name: str, new: DataFrame) -> None:
+        """Put `new` rows in the place of the stored rows with their keys, which must not change.
+
+        Only slices that hold such a key are written; repeated rows in them become one. If that is at least
+        half of all, or layers have piled up, the relation is written whole. Without new rows nothing is."""
+        key = schemas.PRIMARY_KEYS[name]
+        stored = self.read(name)
+        slices = max(1, -(-stored.count() // self.slice_rows))
+        touched = sorted(r[0] for r in new.select(F.expr(_slice(name, slices))).distinct().collect())  # one number per slice
+        if not touched:
+            return
+        whole = 2 * len(touched) >= slices or len(self._layers(name)) >= MOST_LAYERS
+        held = (stored if whole else stored.where(_in_slices(name, slices, touched))).distinct()
+        rows = held.join(new.select(key), key, "left_anti").unionByName(new)
+        gone = held.join(new.select(key), key, "left_semi").withColumn("sign", F.lit(-1))
+        changes = gone.unionByName(new.withColumn("sign", F.lit(1)))
+        self.replace(name, rows, changes, *(() if whole else (slices, touched)))
+
+    def _appended(self, name: str, schema: StructType, as_of: int | None = None, as_written: bool = False) -> DataFrame | None:
+        """The rows that loads and replacements wrote, without those renewed since (or with them, `as_written`)."""
         with_load = StructType([*schema.fields, StructField(DELIVERY, IntegerType()), StructField(LOAD_COLUMN, StringType())])
-        return self.spark.read.schema(with_load).parquet(path)
+        layers, parts = self._layers(name, as_of), []
+        for place, layer in enumerate(layers, 1):
+            if path_exists(self.spark, self.path(layer.folder)):
+                rows = self.spark.read.schema(with_load).parquet(self.path(layer.folder))
+                parts.append(rows if as_written else _not_renewed(name, rows, layers[place:]))
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def finished(self, rows: DataFrame) -> DataFrame:
         """Rows with a load_id, without those of a load that began and hasn't finished."""
@@ -125,8 +179,9 @@ class Warehouse:
             if number is None:
                 raise ValueError(f"no finished load {as_of}")
         parts = []
-        if self.seed and not self._replacement(name, number):
-            parts.append(tables.stored_table(self.spark, self.seed, name))
+        first, *later = self._layers(name, number)
+        if self.seed and first.number == 0:
+            parts.append(_not_renewed(name, tables.stored_table(self.spark, self.seed, name), later))
         appended = self._appended(name, schema, number)
         if appended is not None:
             # A load excludes itself when it reads, and no other one can be unfinished then.
@@ -146,14 +201,14 @@ class Warehouse:
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
         """The rows one load wrote into a relation."""
-        appended = self._appended(name, schemas.TABLES[name])
+        appended = self._appended(name, schemas.TABLES[name], as_written=True)
         if appended is None:
             return self.spark.createDataFrame([], schemas.TABLES[name])
         return appended.where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN, DELIVERY)
 
     def read_loads(self, name: str, load_ids: list[str]) -> DataFrame:
         """The rows some loads wrote into a relation."""
-        appended = self._appended(name, schemas.TABLES[name])
+        appended = self._appended(name, schemas.TABLES[name], as_written=True)
         if appended is None:
             return self.spark.createDataFrame([], schemas.TABLES[name])
         return appended.where(F.col(LOAD_COLUMN).isin(*load_ids)).drop(LOAD_COLUMN, DELIVERY)
@@ -208,7 +263,7 @@ class Warehouse:
         marks = [DELIVERY] if DELIVERY in rows.columns else []
         (rows.select(*schemas.TABLES[name].fieldNames(), *marks, F.lit(load_id).alias(LOAD_COLUMN))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_COLUMN).parquet(self._rows_path(name)))
+         .partitionBy(LOAD_COLUMN).parquet(self.path(self._layers(name)[-1].folder)))
 
     def loads(self) -> DataFrame:
         """The finished loads."""

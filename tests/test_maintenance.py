@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlake import schemas
 from ledgerlake.operators import quality
-from ledgerlake.plans import maintenance, pipeline
+from ledgerlake.plans import maintenance, pipeline, warehouse
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
 
 ORDER = dict.fromkeys(schemas.FEED_COLUMNS, "x") | {
@@ -51,6 +51,32 @@ def test_only_later_versions_correct_stored_orders(spark, run_dir, load):
     assert sorted(r.order_id for r in wh.read("fact_order").collect()) == [1, 2, 3, 4]
 
 
+def test_a_correction_writes_only_the_slices_it_touches(spark, run_dir, load, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_LAYERS", 3)
+    load(*({"order_id": str(i)} for i in range(1, 31)))
+    wh = Warehouse(spark, f"{run_dir}/wh", slice_rows=2)
+    fact = lambda **at: sorted((r.order_id, r.quantity) for r in wh.read("fact_order", **at).collect())
+    build_warehouse(wh, silver(spark, run_dir, {"order_id": "31"}), "second")
+    want = dict.fromkeys(range(1, 32), 2)
+
+    def correct(order, day):
+        newer = silver(spark, run_dir, {"order_id": str(order), "order_date": f"2025-01-{day:02}", "quantity": str(day)})
+        maintenance.apply_order_corrections(wh, newer)
+        want[order] = day
+        assert fact() == sorted(want.items())
+        return spark.read.parquet(wh.path(wh._layers("fact_order")[-1].folder)).count()
+
+    assert correct(7, 3) < 16 and correct(31, 4) < 16
+    changed = len(wh._layers("fact_order"))
+    correct(31, 4)
+    assert len(wh._layers("fact_order")) == changed == 3  # nothing was left to correct
+    assert build_warehouse(wh, silver(spark, run_dir, *({"order_id": str(i)} for i in (7, 31, 40))), "third").count() == 1
+    want[40] = 2
+    before = sorted(want.items())
+    assert correct(7, 5) == 32 and len(wh._layers("fact_order")) == 1  # so many layers become one
+    assert fact(as_of="third") == before and fact(as_of="second") == [(i, 2) for i in range(1, 32)]
+
+
 def test_customers_take_their_newest_known_attributes(spark, run_dir, load):
     wh = load({}, {"order_id": "2", "customer_id": None}, {"order_id": "3", "customer_id": "C3"})
     newer = silver(spark, run_dir, {"order_id": "5", "order_date": "2025-01-05", "churn_flag": "1", "region": None, "first_purchase_date": None},
