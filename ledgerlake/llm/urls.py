@@ -2,12 +2,14 @@
 
 Host names run words together. A unigram model of the words on the pages splits each name
 into its most likely words (Viterbi). The words of host and path then go to a multinomial
-naive Bayes classifier, which learns from the URLs that the rules decide.
+naive Bayes classifier, which learns from the URLs that the rules decide. It doesn't see the
+names and path words that the rules themselves test, or it would only repeat the rules.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,7 +81,8 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
 def judged_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(page_id, host, path, rule, verdict, host_words) for every URL.
 
-    Without a rule, the classifier decides. Each word has counts of its own, which stay in a
+    Without a rule, the classifier decides. Repeated rows are judged alike, and an empty table
+    gives an empty result. Each word has counts of its own, which stay in a
     table; all words that no ruled URL has count as seen zero times. If the rules give it only one class to learn from, that
     class is its answer, and `allow` if there is none. A null URL or one without ://
     has an empty host and path and is judged like any other."""
@@ -91,13 +94,16 @@ def judged_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
                    .withColumn("verdict", _rule(rules, lambda _, verdict: F.lit(verdict))), "urls")
     hosts = ruled.select("host").distinct()
     names = F.filter(F.split(F.lower("host"), "[^a-z]+"), lambda name: name != "")
+    ruled_names, ruled_paths = ({word for rule in rules for word in re.findall(r"[^\W\d_]+", rule[part].lower())} for part in (0, 1))
     labels = hosts.select("host", F.posexplode(names).alias("place", "name"))
-    words = segmented(labels.select("name").distinct(), word_counts(parts, "html"))
+    words = segmented(labels.select("name").distinct(), stored(word_counts(parts, "html"), "page-words"))
+    in_order = lambda found: F.flatten(F.transform(F.sort_array(F.collect_list(found)), lambda x: x["words"]))
+    placed = F.struct("place", "words")
     host_words = stored(labels.join(words, "name").groupBy("host").agg(
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("place", "words"))), lambda x: x["words"])).alias("host_words")),
-        "host-words")
-    path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), r"[^\p{L}0]+"), lambda word: word != "")
-    tokens = F.concat(F.transform(F.coalesce("host_words", F.expr("cast(array() as array<string>)")), lambda w: F.concat(F.lit("host "), w)),
+        in_order(placed).alias("host_words"), in_order(F.when(~F.col("name").isin(ruled_names), placed)).alias("own_words")), "host-words")
+    path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), r"[^\p{L}0]+"),
+                          lambda word: (word != "") & ~word.isin(ruled_paths))
+    tokens = F.concat(F.transform(F.coalesce("own_words", F.expr("cast(array() as array<string>)")), lambda w: F.concat(F.lit("host "), w)),
                       F.transform(path_words, lambda w: F.concat(F.lit("path "), w)))
     features = ruled.join(host_words, "host", "left").withColumn("tokens", tokens)
     allowed = F.sum((F.col("verdict") == "allow").cast("long")).alias("allow")

@@ -249,6 +249,20 @@ def test_url_rules_and_host_words(spark):
     assert got[2].host_words[:2] == ["cheap", "pills"] and got[7].verdict == "block" and got[1].verdict == "allow"
 
 
+def test_url_classifier_is_right_without_rules(spark):
+    # Made up: names of wanted and unwanted hosts; only the rules know .com from .net.
+    wanted, unwanted = ["garden", "school", "museum", "recipe"], ["casino", "pills", "bets", "loans"]
+    names = [(a + b, verdict) for words, verdict in ((wanted, "allow"), (unwanted, "block")) for a in words for b in words]
+    html = "<p>" + " ".join(wanted + unwanted) + "</p>"
+    ends = {"allow": "com", "block": "net"}
+    rows = [(i, f"http://{name}.{ends[verdict] if i % 4 else 'org' if i % 8 else ends['block']}/a/{i}", html) for i, (name, verdict) in enumerate(names)]
+    got = {r.page_id: r for r in urls.judged_urls(spark.createDataFrame(rows, "page_id long, url string, html string"),
+                                                  rules=[("com", "/", "allow"), ("net", "/a/1", "block"), ("net", "/a/2", "block"), ("net", "/a/3", "block")]).collect()}
+    judged = {i: (got[i].verdict, verdict) for i, (_, verdict) in enumerate(names) if got[i].rule is None}
+    assert len(judged) >= 5 and all(found == want for found, want in judged.values())
+    assert any(got[i].host.endswith(".net") and found == "allow" for i, (found, _) in judged.items())
+
+
 def test_url_words_have_counts_of_their_own(spark):
     rules = [("a.org", "/", "allow"), ("b.org", "/", "block")]
     # The last two words are new, and one shares 16 bits of its hash with "spam".
