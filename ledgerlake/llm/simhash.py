@@ -25,6 +25,7 @@ MAX_BITS = 3
 HASH_SEED = 42
 SHARD_FINGERPRINTS = 20_000
 SAMPLE = 8192
+SAMPLE_PER_SHARD = 16
 SMALL = 512
 BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
@@ -193,13 +194,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, shard_size:
     """Links (a, b) that connect all distinct fingerprints (print) within `max_bits`.
 
     Each shard gives at most one link per fingerprint, enough to connect what is linked.
-    The upper tree follows a sample of about 8,000 fingerprints, which only steers how
-    evenly shards fill; every fingerprint is compared."""
+    The upper tree follows a sample of about 8,000 fingerprints, or 16 for each shard if that
+    is more (one in 1,250). It only steers how evenly shards fill; every fingerprint is compared."""
     n = prints.count()
-    part = min(1.0, SAMPLE / max(n, 1))
+    shards = -(-n // shard_size)
+    part = min(1.0, max(SAMPLE, SAMPLE_PER_SHARD * shards) / max(n, 1))
     chosen = prints.filter(F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < int(part * 1_000_000) + 1)
     sample = np.array(sorted(row[0] for row in chosen.collect()), np.int64).view(np.uint64)
-    trees = [_tree(half, -(-n // shard_size)) for half in _halves(sample)]
+    trees = [_tree(half, shards) for half in _halves(sample)]
 
     def send(batches):
         for batch in batches:
