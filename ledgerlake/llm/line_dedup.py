@@ -112,10 +112,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     cuts = texts.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
     edges = [None, *sorted(set(cuts)), None]
     runs, repeats = LineRuns(spark, fanout), []
-    for low, high in zip(edges, edges[1:]):
-        inside = (F.lit(True) if low is None else F.col("doc_id") > low) & (F.lit(True) if high is None else F.col("doc_id") <= high)
-        repeats.append(stored(repeated_lines(lines.filter(inside), runs), "line-repeats"))
-    runs.close()
+    try:
+        for low, high in zip(edges, edges[1:]):
+            inside = (F.lit(True) if low is None else F.col("doc_id") > low) & (F.lit(True) if high is None else F.col("doc_id") <= high)
+            repeats.append(stored(repeated_lines(lines.filter(inside), runs), "line-repeats"))
+    finally:
+        runs.close()
     drops = reduce(DataFrame.unionAll, repeats).groupBy(F.col("doc_id").alias("of_doc")) \
         .agg(F.collect_set("place").alias("drops"))
     all_lines = F.split(F.coalesce("body", F.lit("")), "\n")
