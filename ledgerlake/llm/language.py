@@ -84,7 +84,7 @@ class CrossParser:
         Texts are read in runs of at most 1,024 characters, a phrase ends with its run."""
         plain = [_plain(t) for t in texts]
         sizes = np.array([len(t) for t in plain], np.int64)
-        codes = self.codes[np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
+        codes = self.codes[np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32)]
         runs = -(-sizes // RUN_CHARS)
         doc = np.repeat(np.arange(len(texts)), runs)
         nth = np.arange(len(doc)) - np.repeat(np.cumsum(runs) - runs, runs)
@@ -143,11 +143,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
 
 def _predicted_texts(parser: CrossParser, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Languages and scores, a few million characters at a time."""
+    """Languages and scores, about a million characters at a time."""
     names, scores, begin, chars = [], [], 0, 0
     for end, text in enumerate(texts, 1):
         chars += len(text or "")
-        if chars > 4_000_000 or end == len(texts):
+        if chars > 1_000_000 or end == len(texts):
             some, their = parser.predict(texts[begin:end])
             names += some
             scores.append(their)
