@@ -2,9 +2,9 @@
 
 Each language has a suffix automaton over labelled text. A new text is cut, from left to
 right, into the longest phrases that occur in that text; the language that needs the
-fewest phrases, weighed by the length of its own text, is the most likely one. The automata are
-completed into plain transition tables, so that many texts advance together, one
-character per step.
+fewest phrases, weighed by the length of its own text, is the most likely one. The automata's
+arcs are packed into flat arrays, whose size follows the labelled text whatever its script, so
+that many texts advance together, one character per step.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ UNKNOWN = "und"
 MIN_SCORE = 0.3
 
 
-def _suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Transitions of the automaton that reads every substring of `codes`; -1 if none."""
+def _suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """The arcs (code to state) of the automaton that reads every substring of `codes`."""
     moves, link, length, last = [{}], [-1], [0], 0
     for code in codes:
         new, at = len(moves), last
@@ -50,10 +50,38 @@ def _suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                 old = copy
             link[new] = old
         last = new
-    table = np.full((len(moves), width), -1, np.int32)
-    for state, arcs in enumerate(moves):
-        table[state, list(arcs)] = list(arcs.values())
-    return table
+    return moves
+
+
+def _packed_arcs(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(base, owner, target): the arc of a state and a code lies at base[state] + code, if the
+    state owns that cell.
+
+    States with many arcs are placed first, into the first gaps that they fit; those with one arc
+    fill what is left."""
+    used = bytearray(4 * width)
+    base = np.zeros(len(moves), np.intp)
+    size = at = 0
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        codes = list(moves[state])
+        if not codes:
+            break
+        if len(codes) != size:
+            size, at = len(codes), width
+        while (at := used.find(0, at)) + width >= len(used) or any(used[at - codes[0] + code] for code in codes):
+            if at + width >= len(used):
+                used.extend(bytes(len(used)))
+            else:
+                at += 1
+        base[state] = at - codes[0]
+        for code in codes:
+            used[at - codes[0] + code] = 1
+    cells = max(np.flatnonzero(np.frombuffer(used, np.uint8)), default=0) + width + 1
+    owner, target = np.full(cells, -1), np.zeros(cells, np.intp)
+    for state, found in enumerate(moves):
+        at = base[state] + np.array(list(found), np.int64)
+        owner[at], target[at] = state, list(found.values())
+    return base, owner, target
 
 
 class CrossParser:
@@ -65,18 +93,14 @@ class CrossParser:
         self.codes = np.zeros(0x110000, np.uint8 if len(letters) < 255 else np.uint16)
         self.codes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.width = len(letters) + 1  # code 0: a character that no language has shown
-        tables, self.starts, self.costs = [], [], []
+        self.arcs, self.costs = [], []
         for language in self.languages:
             text = _plain(samples[language])
-            table = _suffix_automaton([int(self.codes[ord(c)]) for c in text], self.width)
+            moves = _suffix_automaton([int(self.codes[ord(c)]) for c in text])
             # A missing arc ends the phrase and begins the next one with this character.
-            first = np.where(table[0] >= 0, table[0], 0)
-            start = sum(len(t) for t in tables)
-            ends = table < 0
-            tables.append(((np.where(ends, first, table) + start) << 1 | ends).astype(np.int32))
-            self.starts.append(start)
+            first = np.array([moves[0].get(code, 0) for code in range(self.width)], np.intp)
+            self.arcs.append((*_packed_arcs(moves, self.width), first))
             self.costs.append(math.log2(len(text) + 2))
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Bits per character of each text (row) under each language (column).
@@ -93,13 +117,16 @@ class CrossParser:
         order = np.argsort(-length, kind="stable")
         doc, begin, length = doc[order], begin[order], length[order]
         phrases = np.ones((len(self.languages), len(doc)), np.int32)
-        state = np.repeat(np.array(self.starts, np.int32)[:, None], len(doc), axis=1)
+        state = np.zeros(phrases.shape, np.intp)
         active = np.searchsorted(-length, -np.arange(1, RUN_CHARS + 1), side="right")
         for step in range(int(length[0]) if len(length) else 0):
             n = active[step]
-            move = self.table[state[:, :n] * np.int64(self.width) + codes[begin[:n] + step]]
-            phrases[:, :n] += move & 1
-            state[:, :n] = move >> 1
+            code = codes[begin[:n] + step].astype(np.intp)
+            for (base, owner, target, first), at, count in zip(self.arcs, state[:, :n], phrases[:, :n]):
+                cell = base[at] + code
+                ends = owner[cell] != at
+                count += ends
+                at[:] = np.where(ends, first[code], target[cell])
         totals = np.stack([np.bincount(doc, weights=p, minlength=len(texts)) for p in phrases], axis=1)
         return totals * np.array(self.costs) / np.maximum(sizes, 1)[:, None]
 
@@ -143,11 +170,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
 
 def _predicted_texts(parser: CrossParser, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Languages and scores, about a million characters at a time."""
+    """Languages and scores, about two million characters at a time."""
     names, scores, begin, chars = [], [], 0, 0
     for end, text in enumerate(texts, 1):
         chars += len(text or "")
-        if chars > 1_000_000 or end == len(texts):
+        if chars > 2_000_000 or end == len(texts):
             some, their = parser.predict(texts[begin:end])
             names += some
             scores.append(their)

@@ -1,6 +1,7 @@
 """Training-text operators against brute force, on small made-up documents."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -352,3 +353,27 @@ def test_empty_tables_give_empty_results(docs, tokenizer):
                    mixing.mixed(none), packing.packed(none, tokenizer), language.predicted(none, parser), private.pseudonymised(none, "k"),
                    scoring.scored(none, F.lit(False)), urls.judged_urls(none, url_col="text", id_col="doc_id", html_col="body")):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("signs", ["abcdefgh ", "".join(map(chr, range(0x4E00, 0x5A00)))])
+def test_phrases_are_the_longest_known_ones(signs):
+    pick = random.Random(3)
+    # Made up: two languages that share their signs, and texts with a sign that neither has.
+    samples = {name: "".join(pick.choices(signs, k=3000)) for name in ("one", "two")}
+    texts = ["", "?", *(samples["one"][i:i + 40] + "?" + "".join(pick.choices(signs, k=30)) for i in range(0, 200, 20)), samples["two"][:1500]]
+    parser = language.CrossParser(samples)
+
+    def phrases(text, known):
+        count, phrase = 1, ""
+        for i, char in enumerate(text):
+            if i % 1024 == 0:  # a phrase ends with its run
+                count, phrase = count + (i > 0), ""
+            if phrase + char in known:
+                phrase += char
+            else:
+                count, phrase = count + 1, char if char in known else ""
+        return count if text else 0
+
+    bits = [[phrases(t, samples[name]) * math.log2(3002) / max(len(t), 1) for name in ("one", "two")] for t in texts]
+    assert parser.entropies(texts) == pytest.approx(np.array(bits))
+    assert sum(part.size for arcs in parser.arcs for part in arcs) < 12 * 6000 + 20 * len(signs)
