@@ -23,6 +23,9 @@ from ledgerlake.sources.feed import read_export_csv
 
 log = logging.getLogger(__name__)
 
+# A step costs some tens of Spark jobs whatever it holds, so steps are cut by rows.
+STEP_ROWS = 10_000_000
+
 
 def clean_to_silver(spark: SparkSession, raw: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Clean raw rows into the silver table at `path` (replacing it), log the row counts
@@ -45,13 +48,15 @@ def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
             log.info("%s", stop)
 
 
-def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int = 64, silver: SilverStore | None = None) -> DataFrame:
+def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int | None = None, silver: SilverStore | None = None,
+                          step_rows: int = STEP_ROWS) -> DataFrame:
     """Load every delivery (source_file, landed_at) as its own batch, in order of
     landed_at then source_file; within a batch the latest version of an order wins,
     across batches the first. Returns every fact row appended.
 
-    Up to `at_once` batches are written and recorded together before the next ones, with
-    the rows and ids that loading them one by one would give. The feed is cleaned once and
+    Batches of about `step_rows` rows (or `at_once` batches) are written and recorded together before
+    the next ones, with the rows and ids that loading them one by one would give. The number of
+    steps follows the size of the feed and not the number of its files. The feed is cleaned once and
     stored by these steps, so each step reads its own rows only. A load that stopped is
     finished first, with the deliveries it had taken on, and recorded deliveries are
     skipped: a restart goes on at the first batch not loaded. With `silver`, a load's
@@ -62,9 +67,10 @@ def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int = 64, sil
     # Deliveries noted for a load that never began to write are free again.
     taken = wh.deliveries().join(wh.loads(), LOAD_COLUMN, "left_semi").unionByName(wh.deliveries().where(F.col(LOAD_COLUMN).isin(*stopped)))
     landing = Window.orderBy("landed_at", "source_file")  # one row per delivery
-    waiting = (feed.select(*schemas.DELIVERY_COLUMNS).distinct().join(taken, schemas.DELIVERY_COLUMNS, "left_anti")
-               .withColumn("number", F.row_number().over(landing))
-               .withColumn("step", F.floor((F.col("number") - 1) / at_once).cast("int") + 1))
+    before = F.sum("rows").over(landing) - F.col("rows")
+    step = F.floor(before / step_rows) if at_once is None else F.floor((F.col("number") - 1) / at_once)
+    waiting = (feed.groupBy(*schemas.DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("rows")).join(taken, schemas.DELIVERY_COLUMNS, "left_anti")
+               .withColumn("number", F.row_number().over(landing)).withColumn("step", F.dense_rank().over(Window.orderBy(step))).drop("rows"))
     resumed = taken.where(F.col(LOAD_COLUMN).isin(*stopped)).select(*schemas.DELIVERY_COLUMNS, "number", F.lit(0).alias("step"))
     deliveries = layers.staged(waiting.unionByName(resumed), "deliveries")
     last = deliveries.agg(F.max("step")).first()[0]

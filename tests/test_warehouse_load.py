@@ -172,6 +172,17 @@ def test_batches_in_order_equal_loading_one_by_one(spark, run_dir, at_once=3):
     assert pipeline.load_batches_in_order(wh, raw, at_once).count() == 0
 
 
+def test_steps_follow_rows_and_not_the_number_of_files(spark, run_dir):
+    one = four_deliveries(spark).limit(1)
+    many = one.crossJoin(spark.range(1, 81)).withColumns({"source_file": F.format_string("%03d.csv", "id"), "order_id": F.col("id").cast("string")}).drop("id")
+    whole, stepwise = Warehouse(spark, f"{run_dir}/whole"), Warehouse(spark, f"{run_dir}/stepwise")
+    pipeline.load_batches_in_order(whole, many)
+    assert whole.loads().count() == 1 and whole.deliveries().count() == 80
+    pipeline.load_batches_in_order(stepwise, many, step_rows=40)
+    assert stepwise.loads().count() == 2
+    assert contents(stepwise) == contents(whole)
+
+
 def test_stopped_batches_go_on_at_the_first_one_not_loaded(spark, run_dir, monkeypatch):
     raw = four_deliveries(spark)
     whole = Warehouse(spark, f"{run_dir}/whole")
