@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import cleaning, differences, marts, profiles, versions
+from ledgerlake.operators.suiting import best_of_blocks
 from ledgerlake.plans import maintenance
 from ledgerlake.plans.sales_summary import SalesSummary
 from ledgerlake.plans.warehouse import Warehouse, build_warehouse
@@ -75,6 +76,23 @@ def test_recommendations_match_comparing_all_products(spark, folder):
     assert got == want and want
 
 
+def test_blocks_of_candidates_agree(spark):
+    # Made-up purchases: half of the products are related, and each block holds a few of them.
+    bought = spark.range(200).selectExpr("concat('C', id % 40) AS customer_id", "concat('P', id * 7 % 30) AS product_id").distinct()
+    pairs = spark.range(900).selectExpr("concat('P', id % 30) AS product_id", "concat('P', id div 30) AS other", "(id * 31 % 17 + 1) / 20D AS likeness")
+    related = pairs.where("product_id <> other AND likeness > 0.4").cache()
+    scores = bought.join(related, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.round(F.sum("likeness"), 6).alias("score")) \
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+    want = defaultdict(list)
+    for r in sorted(scores.collect(), key=lambda r: (-r.score, r.product_id)):
+        want[r.customer_id].append((r.product_id, r.score))
+    for size in (5, 10_000):
+        got = defaultdict(list)
+        for r in sorted(best_of_blocks(bought, related, 5, block_relations=size).collect(), key=lambda r: (-r.score, r.product_id)):
+            got[r.customer_id].append((r.product_id, r.score))
+        assert {c: best[:5] for c, best in got.items()} == {c: best[:5] for c, best in want.items()} and got
+
+
 def test_revenue_as_known_matches_looking_back_from_each_month(spark, folder):
     # Deliveries lie in the same month at this size, so they are spread over months.
     feed = sales_feed(spark, folder)
