@@ -32,14 +32,19 @@ KEPT_SCHEMA = schemas.schema("_month string, _key string")
 DELIVERY = ["landed_at", "source_file"]
 
 
-def replay_into(feed: DataFrame, landing: str, waves: int) -> list[Callable[[], None]]:
-    """Steps that write the feed's deliveries into `landing` in landing order, in
-    `waves` groups, as files would arrive; run the stream after each step."""
+def in_waves(feed: DataFrame, waves: int) -> DataFrame:
+    """The feed with the `_wave` of each row's delivery, counted in landing order."""
     deliveries = feed.select(*DELIVERY).distinct()
     w = Window.orderBy(*DELIVERY)
     numbered = deliveries.withColumn("_wave", F.ceil(F.percent_rank().over(w) * waves).cast("int"))
     numbered = numbered.withColumn("_wave", F.greatest(F.col("_wave"), F.lit(1)))
-    rows = feed.join(numbered, DELIVERY)
+    return feed.join(F.broadcast(numbered), DELIVERY)  # one row per delivery, so the feed isn't shuffled
+
+
+def replay_into(feed: DataFrame, landing: str, waves: int) -> list[Callable[[], None]]:
+    """Steps that write the feed's deliveries into `landing` in landing order, in
+    `waves` groups, as files would arrive; run the stream after each step."""
+    rows = in_waves(feed, waves)
 
     def step(wave: int) -> Callable[[], None]:
         def write() -> None:

@@ -95,3 +95,16 @@ def test_replayed_upsert_restores_buckets_lost_in_a_stop(spark, data_dir, run_di
     assert len(state().collect()) < len(whole)
     deliveries.upsert_orders(spark, run_dir, feed.limit(0), 0, buckets=4)
     assert sorted(map(tuple, state().collect())) == whole
+
+
+def test_large_feeds_are_dealt_into_waves_without_a_shuffle(spark, data_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # any table counts as large
+    try:
+        rows = deliveries.in_waves(tables.sales_feed(spark, str(data_dir / "sf0.001")), 3)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r[0] for r in rows.select("_wave").distinct().collect()} == {1, 2, 3}
+    finally:
+        spark.conf.set(threshold, before)
