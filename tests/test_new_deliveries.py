@@ -129,3 +129,11 @@ def test_each_delivery_equals_a_load_of_its_own(spark, data_dir, run_dir):
             fact = plain.read("fact_order").distinct().agg(F.count("*"), F.sum("net_revenue")).first()
             want.append((file, landed_at, rows.count(), len(new), added, *fact))
     assert [tuple(r) for r in got] == want and want
+
+
+def test_small_deliveries_share_a_file(spark, run_dir):
+    zone = RawZone(spark, run_dir)
+    feed = delivery(spark, "a", 1, (1, "2025-01-01", "Ana", 1)).unionByName(delivery(spark, "b", 2, (2, "2025-01-01", "Ana", 1))).coalesce(1)
+    zone.land(feed)
+    assert spark.read.parquet(zone.rows_path).select(F.input_file_name()).distinct().count() == 1
+    assert rows_of(zone.rows()) == rows_of(feed)
