@@ -41,6 +41,11 @@ def strip(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+def row_key(*columns: str) -> Column:
+    """A SHA-256 key of several columns, to compare rows without moving them. NULL and empty text differ."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def normalize_id(c: Column | str) -> Column:
     """Trim and upper-case an id; a missing id becomes 'NAN' so it stays one member."""
     return F.coalesce(F.upper(strip(null_if_missing(c))), F.lit(MISSING_ID))

@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions import money
+from ledgerlake.functions.text import row_key
 from ledgerlake.operators import cleaning, versions
 from ledgerlake.sources.bronze import RawZone
 from ledgerlake.sources.paths import path_exists
@@ -96,19 +97,15 @@ def cleaned(raw: DataFrame) -> DataFrame:
                       ).filter(cleaning.silver_filter())
 
 
-def row_key() -> F.Column:
-    """A SHA-256 key of the 25 cleaned columns (NULL fields left out)."""
-    return F.sha2(F.to_json(F.struct(*schemas.FEED_COLUMNS)), 256)
-
-
-def first_occurrences(state: BatchState, raw: DataFrame, batch_id: int) -> DataFrame:
-    """Cleaned rows of this micro-batch that repeat no row kept before, each once, with
-    the first delivery carrying it; records them as kept.
+def first_occurrences(state: BatchState, raw: DataFrame, batch_id: int, columns: list[str]) -> DataFrame:
+    """The `columns` of this micro-batch's cleaned rows that repeat no row kept before, each once,
+    with the first delivery carrying it; records them as kept. Rows meet by key, so their other
+    columns aren't shuffled.
 
     Kept keys are stored by order month, as equal rows share it: a micro-batch reads back
     only the months that it has orders of."""
-    rows = cleaned(raw).select("*", row_key().alias("_key"), F.date_format("order_date", "yyyy-MM").alias("_month"))
-    first = (rows.groupBy("_month", "_key").agg(F.min(F.struct(*DELIVERY, *schemas.FEED_COLUMNS)).alias("r"))
+    rows = cleaned(raw).select(*DELIVERY, *columns, row_key(*schemas.FEED_COLUMNS).alias("_key"), F.date_format("order_date", "yyyy-MM").alias("_month"))
+    first = (rows.groupBy("_month", "_key").agg(F.min(F.struct(*DELIVERY, *columns)).alias("r"))
              .select("_month", "_key", "r.*")).persist()
     months = [r["_month"] for r in first.select("_month").distinct().collect()]
     kept_before = state.read("kept", KEPT_SCHEMA, before=batch_id).where(F.col("_month").isin(*months)).drop(BATCH)
@@ -192,7 +189,7 @@ def streaming_running_kpis(spark: SparkSession, feed: DataFrame, root: str, wave
         "items double, gross decimal(38,8)")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = first_occurrences(state, batch, batch_id)
+        new = first_occurrences(state, batch, batch_id, ["order_id", "customer_id", "quantity", "unit_price"])
         ids = new.select(F.explode(F.array(
             F.struct(F.lit("order").alias("entity"), F.col("order_id").cast("string").alias("id"), *[F.col(c) for c in DELIVERY]),
             F.struct(F.lit("customer").alias("entity"), F.col("customer_id").alias("id"), *[F.col(c) for c in DELIVERY]))).alias("s")
@@ -241,7 +238,7 @@ def streaming_daily_revenue_watermark(spark: SparkSession, feed: DataFrame, root
     day_schema = schemas.schema("order_day date, rows bigint, gross decimal(38,8), late bigint, newest timestamp_ntz")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = first_occurrences(state, batch, batch_id)
+        new = first_occurrences(state, batch, batch_id, ["order_date", "quantity", "unit_price"])
         newest_before = state.read("days", day_schema, before=batch_id).select(F.max("newest")).scalar()
         per_delivery = new.groupBy(*DELIVERY).agg(F.max("order_date").alias("_newest"))
         earlier = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)

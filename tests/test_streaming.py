@@ -108,3 +108,10 @@ def test_large_feeds_are_dealt_into_waves_without_a_shuffle(spark, data_dir):
         assert {r[0] for r in rows.select("_wave").distinct().collect()} == {1, 2, 3}
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_first_occurrences_carry_only_the_columns_asked_for(small, spark, run_dir):
+    _, feed = small
+    new = deliveries.first_occurrences(deliveries.BatchState(spark, run_dir), feed, 0, ["order_id"])
+    assert set(new.columns) == {"_month", "_key", "source_file", "landed_at", "order_id"}
+    assert new.count() == cleaning.clean_sales(feed).count()
