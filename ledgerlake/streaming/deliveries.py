@@ -133,11 +133,11 @@ def streaming_ingest(spark: SparkSession, feed: DataFrame, landed: DataFrame, ro
 
 def streaming_clean_silver(spark: SparkSession, feed: DataFrame, root: str, waves: int = 3) -> DataFrame:
     """Clean arriving rows and append each distinct cleaned row once to the silver table
-    (Spark's streaming de-duplication keeps the seen rows in its state store)."""
+    (Spark's streaming de-duplication keeps the seen rows' keys in its state store)."""
     for arrive in replay_into(feed, f"{root}/landing", waves):
         arrive()
         run_until_idle(lambda: cleaned(read_deliveries(spark, f"{root}/landing"))
-                       .drop(*DELIVERY).dropDuplicates(schemas.FEED_COLUMNS)
+                       .select(*schemas.FEED_COLUMNS, F.unhex(row_key(*schemas.FEED_COLUMNS)).alias("_key")).dropDuplicates(["_key"]).drop("_key")
                        .writeStream.format("parquet").option("path", f"{root}/silver")
                        .option("checkpointLocation", f"{root}/checkpoint")
                        .trigger(availableNow=True).start())

@@ -115,3 +115,9 @@ def test_first_occurrences_carry_only_the_columns_asked_for(small, spark, run_di
     new = deliveries.first_occurrences(deliveries.BatchState(spark, run_dir), feed, 0, ["order_id"])
     assert set(new.columns) == {"_month", "_key", "source_file", "landed_at", "order_id"}
     assert new.count() == cleaning.clean_sales(feed).count()
+
+
+def test_clean_stream_remembers_keys_instead_of_rows(small, spark, run_dir):
+    _, feed = small
+    deliveries.streaming_clean_silver(spark, feed, run_dir, waves=1)
+    assert spark.read.format("statestore").load(f"{run_dir}/checkpoint").select("key.*").columns == ["_key"]
