@@ -157,11 +157,12 @@ def upsert_orders(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     state, merged = f"{root}/state", f"{root}/merged/{batch_id}"
     if not path_exists(spark, f"{merged}/_SUCCESS"):
         bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-        newest = versions.latest_order_versions(cleaned(batch).drop(*DELIVERY)).withColumn("_bucket", bucket)
+        rows = cleaned(batch).drop(*DELIVERY).withColumn("_bucket", bucket)
         if path_exists(spark, state):
-            touched = spark.read.schema(_with_bucket()).parquet(state).join(newest.select("_bucket").distinct(), "_bucket", "left_semi")
-            newest = versions.first_per_key(touched.unionByName(newest), ["order_id"], versions.version_order())
-        newest.write.mode("overwrite").parquet(merged)
+            touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]  # at most `buckets` numbers
+            rows = rows.unionByName(spark.read.schema(_with_bucket()).parquet(state).where(F.col("_bucket").isin(*touched)))
+        # Stored and new rows are compared in one pass, so each is shuffled once at most.
+        versions.latest_order_versions(rows).write.mode("overwrite").parquet(merged)
     (spark.read.schema(_with_bucket()).parquet(merged)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(state))

@@ -121,3 +121,12 @@ def test_clean_stream_remembers_keys_instead_of_rows(small, spark, run_dir):
     _, feed = small
     deliveries.streaming_clean_silver(spark, feed, run_dir, waves=1)
     assert spark.read.format("statestore").load(f"{run_dir}/checkpoint").select("key.*").columns == ["_key"]
+
+
+def test_upsert_compares_new_and_stored_orders_in_one_pass(small, spark, run_dir, monkeypatch):
+    _, feed = small
+    deliveries.upsert_orders(spark, run_dir, feed, 0, buckets=4)
+    passes, first_per_key = [], versions.first_per_key
+    monkeypatch.setattr(versions, "first_per_key", lambda *args: passes.append(args) or first_per_key(*args))
+    deliveries.upsert_orders(spark, run_dir, feed, 1, buckets=4)
+    assert len(passes) == 1
