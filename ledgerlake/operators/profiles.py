@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions import money
 from ledgerlake.functions.parse import parse_decimal, parse_integer, parse_timestamp
-from ledgerlake.functions.text import MISSING_TOKENS, normalize_id, normalize_label
+from ledgerlake.functions.text import MISSING_TOKENS, normalize_id, normalize_label, row_key
 from ledgerlake.operators import cleaning, versions
 from ledgerlake.operators.cleaning import raw_rejection_reason, valid_amounts
 from ledgerlake.sources.layers import staged
@@ -126,15 +126,15 @@ def order_version_history(silver: DataFrame) -> DataFrame:
 
 def redelivered_files(raw: DataFrame) -> DataFrame:
     """File names delivered more than once, and whether all deliveries hold the same
-    multiset of rows (compared exactly, by counting each distinct row per delivery)."""
+    multiset of rows (by counting each distinct row's key per delivery)."""
     deliveries = raw.groupBy("source_file").agg(
         F.count_distinct("landed_at").alias("deliveries"),
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
     multi = deliveries.where(F.col("deliveries") > 1)
-    per_row = (raw.join(multi.select("source_file"), "source_file", "left_semi")
-               .groupBy("source_file", "landed_at", *schemas.FEED_COLUMNS)
+    per_row = (raw.join(F.broadcast(multi.select("source_file")), "source_file", "left_semi")  # file names alone
+               .groupBy("source_file", "landed_at", F.unhex(row_key(*schemas.FEED_COLUMNS)).alias("_key"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    per_value = per_row.groupBy("source_file", *schemas.FEED_COLUMNS).agg(
+    per_value = per_row.groupBy("source_file", "_key").agg(
         F.count(F.lit(1)).alias("_in"), F.min("_n").alias("_lo"), F.max("_n").alias("_hi"))
     agree = (per_value.join(multi.select("source_file", "deliveries"), "source_file")
              .groupBy("source_file").agg(

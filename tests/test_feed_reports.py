@@ -180,3 +180,8 @@ def test_rejected_and_kept_rows_make_up_the_feed(feed):
     assert report[0] == len(rows) == sum(report[1:])
     assert sum(report[2:]) == cleaning.quarantine_rejected_rows(raw).count()
     assert silver.count() <= report[1]
+
+
+def test_redelivered_rows_are_compared_by_key(feed, capsys):
+    profiles.redelivered_files(feed[1]).explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "customer_name" in line]
