@@ -64,10 +64,10 @@ def undated_per_file(raw: DataFrame) -> DataFrame:
 
 def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per delivery: rows, rows rejected by each rule (first failed rule), rows passing
-    every rule, and repeats (rows beyond the first among identical raw rows)."""
+    every rule, and repeats (rows beyond the first among identical raw rows, which share a key)."""
     delivery = ["source_file", "landed_at"]
-    per_row = (raw.groupBy(*delivery, *schemas.FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-               .withColumn("_reason", raw_rejection_reason()))
+    keyed = raw.select(*delivery, F.unhex(row_key(*schemas.FEED_COLUMNS)).alias("_key"), raw_rejection_reason().alias("_reason"))
+    per_row = keyed.groupBy(*delivery, "_key", "_reason").agg(F.count(F.lit(1)).alias("_copies"))
 
     def rejected(rule: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("_reason") == rule, F.col("_copies"))), F.lit(0)).cast("bigint")

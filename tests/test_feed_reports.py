@@ -185,3 +185,8 @@ def test_rejected_and_kept_rows_make_up_the_feed(feed):
 def test_redelivered_rows_are_compared_by_key(feed, capsys):
     profiles.redelivered_files(feed[1]).explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "customer_name" in line]
+
+
+def test_repeated_rows_of_a_file_are_counted_by_key(feed, capsys):
+    profiles.file_quality_report(feed[1]).explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "customer_name" in line]
