@@ -126,8 +126,8 @@ def plan_batches(wh: Warehouse, base: DataFrame, load_id: str) -> LoadPlan:
 
 def gold_relations(wh: Warehouse) -> dict[str, DataFrame]:
     """The seven gold relations: four dimensions, the fact (copies collapsed) and the
-    two views."""
-    fact = wh.read("fact_order").distinct()
+    two views. The fact is stored once for all that read it."""
+    fact = layers.staged(wh.read("fact_order").distinct(), "gold-fact")
     return {
         **{name: wh.read(name) for name in schemas.DIMENSIONS},
         "fact_order": fact,
@@ -188,7 +188,7 @@ def run_pipeline(spark: SparkSession, feed: DataFrame, landed: DataFrame, root:
     earlier = feed.join(landed.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     _land_and_load(wh, feed, landed, root, earlier)
     export_warehouse(wh, f"{root}/gold").collect()
-    return marts.sales_kpis(wh.read("fact_order").distinct())
+    return marts.sales_kpis(layers.scan_gold(spark, f"{root}/gold", "fact_order", schemas.FACT_ORDER, "parquet"))
 
 
 def _land_and_load(wh: Warehouse, feed: DataFrame, landed: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:

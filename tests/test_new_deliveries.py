@@ -137,3 +137,11 @@ def test_small_deliveries_share_a_file(spark, run_dir):
     zone.land(feed)
     assert spark.read.parquet(zone.rows_path).select(F.input_file_name()).distinct().count() == 1
     assert rows_of(zone.rows()) == rows_of(feed)
+
+
+def test_gold_fact_is_put_together_once(spark, data_dir, run_dir, capsys):
+    wh = Warehouse(spark, f"{run_dir}/wh", seed=str(data_dir / "sf0.001"))
+    fact = pipeline.gold_relations(wh)["fact_order"]
+    fact.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(fact) == rows_of(wh.read("fact_order").distinct())
