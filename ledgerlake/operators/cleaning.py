@@ -97,12 +97,14 @@ def silver_filter() -> Column:
     return F.col("order_id").isNotNull() & valid_amounts() & F.col("order_date").isNotNull()
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, parts: int | None = None) -> DataFrame:
     """Bronze to silver: the typed feed, rows failing a rule dropped, repeats collapsed.
 
     Repeats are judged after normalising, so rows that differ only in id case or
-    surrounding spaces count as one."""
-    return drop_exact_duplicates(typed_feed(raw).filter(silver_filter()))
+    surrounding spaces count as one. With `parts`, the result has so many partitions by order."""
+    valid = typed_feed(raw).filter(silver_filter())
+    # Equal rows have equal order ids, so the rows of an order are all that a repeat is looked for in.
+    return drop_exact_duplicates(valid if parts is None else valid.repartition(parts, "order_id"))
 
 
 # Rules of cleaning in the order they are checked; a rejected row is reported with

@@ -17,6 +17,7 @@ from ledgerlake import schemas
 from ledgerlake.operators import cleaning, dimensions, facts, marts, versions
 from ledgerlake.plans.silver import SilverStore
 from ledgerlake.plans.warehouse import DELIVERY, LOAD_COLUMN, LoadPlan, LoadRejected, Warehouse, build_warehouse, plan_load, write_new_rows
+from ledgerlake.session import new_run_dir
 from ledgerlake.sources import layers
 from ledgerlake.sources.bronze import RawZone, ingest_bronze
 from ledgerlake.sources.feed import read_export_csv
@@ -29,13 +30,34 @@ STEP_ROWS = 10_000_000
 
 def clean_to_silver(spark: SparkSession, raw: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Clean raw rows into the silver table at `path` (replacing it), log the row counts
-    before and after, and return the stored silver table."""
+    before and after, and return the stored silver table. As Parquet it is bucketed by order."""
     before, after = Observation("raw_rows"), Observation("silver_rows")
     counted = raw.observe(before, F.count(F.lit(1)).alias("rows"))
-    silver = cleaning.clean_sales(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    layers.write_silver(silver, path, fmt)
+    buckets = layers.buckets_for(raw) if fmt == "parquet" else None
+    silver = cleaning.clean_sales(counted, buckets).observe(after, F.count(F.lit(1)).alias("rows"))
+    if buckets is None:
+        layers.write_silver(silver, path, fmt)
+        stored = layers.scan_silver(spark, path, fmt)
+    else:
+        with layers.bucketed(silver, path, "order_id", buckets) as stored:
+            pass
     log.info("cleaning kept %s of %s raw rows", after.get["rows"], before.get["rows"])
-    return layers.scan_silver(spark, path, fmt)
+    return stored
+
+
+def _typed_deliveries(feed: DataFrame) -> DataFrame:
+    """The typed rows that pass cleaning, with their delivery and repeats."""
+    typed = [c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)]
+    return feed.select(*schemas.DELIVERY_COLUMNS, *typed).filter(cleaning.silver_filter())
+
+
+def cleaned_deliveries(feed: DataFrame, path: str) -> DataFrame:
+    """The distinct cleaned rows of each delivery with its file and landing time, stored at `path` in
+    buckets by order. Without these two columns and repeats, they are the silver table."""
+    buckets = layers.buckets_for(feed)
+    rows = cleaning.drop_exact_duplicates(_typed_deliveries(feed).repartition(buckets, "order_id"))
+    with layers.bucketed(rows, path, "order_id", buckets) as stored:
+        return stored
 
 
 def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
@@ -49,7 +71,7 @@ def interrupted_load(wh: Warehouse, silver: DataFrame, load_id: str) -> None:
 
 
 def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int | None = None, silver: SilverStore | None = None,
-                          step_rows: int = STEP_ROWS) -> DataFrame:
+                          step_rows: int = STEP_ROWS, cleaned: DataFrame | None = None) -> DataFrame:
     """Load every delivery (source_file, landed_at) as its own batch, in order of
     landed_at then source_file; within a batch the latest version of an order wins,
     across batches the first. Returns every fact row appended.
@@ -60,7 +82,7 @@ def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int | None =
     stored by these steps, so each step reads its own rows only. A load that stopped is
     finished first, with the deliveries it had taken on, and recorded deliveries are
     skipped: a restart goes on at the first batch not loaded. With `silver`, a load's
-    cleaned rows join the silver table too."""
+    cleaned rows join the silver table too. Who has the feed's `cleaned_deliveries` already may give them."""
     stopped = wh.unfinished()
     if stopped and wh.deliveries().where(F.col(LOAD_COLUMN) == stopped[0]).isEmpty():
         raise LoadRejected(f"load {stopped[0]} is unfinished; run it again first")
@@ -76,19 +98,23 @@ def load_batches_in_order(wh: Warehouse, feed: DataFrame, at_once: int | None =
     last = deliveries.agg(F.max("step")).first()[0]
     if last is None:
         return wh.read_loads("fact_order", [])
-    rows = feed.join(deliveries, schemas.DELIVERY_COLUMNS)
-    typed = (rows.select("step", "number", *[c.alias(n) for c, n in zip(cleaning._typed_columns(), schemas.FEED_COLUMNS)])
-             .filter(cleaning.silver_filter()).distinct())
-    cleaned = layers.staged(typed, "cleaned-deliveries", partition_by="step")
+    if cleaned is None:
+        buckets = layers.buckets_for(feed)
+        cleaned = _typed_deliveries(feed.join(deliveries, schemas.DELIVERY_COLUMNS, "left_semi")).repartition(buckets, "order_id")
+    else:
+        buckets = layers.buckets_for(cleaned)
+    # One row per delivery: sent to every task, it leaves the rows where they are.
+    rows = cleaned.join(F.broadcast(deliveries), schemas.DELIVERY_COLUMNS).select("step", "number", *schemas.FEED_COLUMNS).distinct()
     done = []
-    for step in range(0 if stopped else 1, last + 1):
-        load_id = stopped[0] if step == 0 else f"deliveries-{uuid.uuid4().hex}"
-        if step > 0:
-            wh.record_deliveries(load_id, deliveries.where(F.col("step") == step))
-        batch = cleaned.where(F.col("step") == step).drop("step")
-        write_new_rows(wh, versions.first_per_key(batch, ["number", "order_id"], versions.version_order()), load_id, plan_batches,
-                       write_first=partial(silver.add, batch, load_id) if silver else None)
-        done.append(load_id)
+    with layers.bucketed(rows, new_run_dir(wh.spark, "cleaned-deliveries"), "order_id", buckets, partition_by="step") as stored:
+        for step in range(0 if stopped else 1, last + 1):
+            load_id = stopped[0] if step == 0 else f"deliveries-{uuid.uuid4().hex}"
+            if step > 0:
+                wh.record_deliveries(load_id, deliveries.where(F.col("step") == step))
+            batch = stored.where(F.col("step") == step).drop("step")
+            write_new_rows(wh, versions.first_per_key(batch, ["number", "order_id"], versions.version_order()), load_id, plan_batches,
+                           write_first=partial(silver.add, batch, load_id) if silver else None)
+            done.append(load_id)
     return wh.read_loads("fact_order", done)
 
 
@@ -209,7 +235,7 @@ def _land_and_load(wh: Warehouse, feed: DataFrame, landed: DataFrame, root: str,
         wh.record_deliveries(loads[-1], new)
     for load_id in loads:
         own = wh.deliveries().where(F.col(LOAD_COLUMN) == load_id)
-        cleaned = layers.staged(cleaning.clean_sales(waiting.join(own, schemas.DELIVERY_COLUMNS, "left_semi")), "cleaned-files")
+        cleaned = clean_to_silver(wh.spark, waiting.join(own, schemas.DELIVERY_COLUMNS, "left_semi"), new_run_dir(wh.spark, "cleaned-files"))
         write_new_rows(wh, versions.latest_order_versions(cleaned), load_id, plan_load,
                        write_first=partial(silver.add, cleaned.withColumn("number", F.lit(1)), load_id))
     return wh.read_loads("fact_order", loads)

@@ -9,6 +9,8 @@ header name and cast to their declared types.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ CSV_WRITE_OPTIONS = {
 # marker, which Spark turns into NULL, while a quoted empty field stays empty text. The
 # marker is a control character that cleaned text does not contain.
 NULL_MARKER = "\u0000"
+BUCKET_ROWS = 250_000
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -65,6 +68,29 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets suit these rows: one for each core at least."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // BUCKET_ROWS))
+
+
+@contextmanager
+def bucketed(df: DataFrame, path: str, key: str, buckets: int, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Replace the table at `path` with `df` as Parquet in buckets by `key`, so that readers group and join by it
+    without moving rows. `df` should come in as many partitions by `key`, which gives a file per bucket.
+
+    Spark knows buckets of named tables only. The name is forgotten at the end and the files stay; without
+    `partition_by`, what was read stays usable too."""
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite").bucketBy(buckets, key).option("path", path)
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a stored table back with declared types, columns bound by name."""
     if fmt == "parquet":
