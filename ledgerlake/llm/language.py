@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import corpus_table
+from ledgerlake.llm.tables import corpus_table, portions
 
 SAMPLE_DOCS = 400
 SLICE_CHARS = 100
@@ -188,7 +188,7 @@ def predicted(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id", text
     Texts that are null or have no letter are `und` with score 0; so is every text if
     nothing was learned. Repeated rows give repeated results."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             names, scores = _predicted_texts(parser, batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
@@ -210,7 +210,7 @@ def in_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text_at = docs.columns.index(text_col)
 
     def known(batches):
-        for batch in batches:
+        for batch in portions(batches):
             names, scores = _predicted_texts(parser, batch.column(text_at).to_pylist())
             yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (scores >= min_score), pa.bool_()))
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import corpus_table, stored
+from ledgerlake.llm.tables import corpus_table, portions, stored
 
 CAPACITY = 4096
 END_ID = 1
@@ -163,7 +163,7 @@ def _cut_pieces(tokenizer_json: str, capacity: int, end_id: int, keep_tokens: bo
             home.words = _WordIds(tokenizer_json)
         words, end, size = home.words, np.array([end_id], "<u4").tobytes(), 4 * capacity
         part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 ids = b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end

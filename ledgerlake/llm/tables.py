@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,16 @@ from ledgerlake.session import new_run_dir
 # The ASCII white space that separates words: space, tab, LF, VT, FF and CR.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+PORTION = 500
+
+
+def portions(batches: Iterable[pa.RecordBatch], rows: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most `rows` documents.
+
+    A worker process keeps much of the memory it once took, so it shouldn't unpack thousands of texts at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

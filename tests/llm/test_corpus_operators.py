@@ -7,11 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import exact_dedup, language, line_dedup, mixing, packing, private, quality, scoring, simhash, urls
+from ledgerlake.llm.tables import portions
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, lang string, source string, row string, name string, body string, draw int"
@@ -153,6 +155,13 @@ def test_mix_reaches_its_targets(docs):
     assert mix.select(F.sum(F.regexp_count("text", F.lit(WORD.pattern)))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_workers_unpack_few_documents_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200)})
+    parts = list(portions([batch, batch.slice(0, 0), batch.slice(0, 3)]))
+    assert [len(p) for p in parts] == [500, 500, 200, 3]
+    assert [i for p in parts for i in p.column(0).to_pylist()] == [*range(1200), 0, 1, 2]
+
+
 def test_packed_tokens_give_the_documents_back(docs, texts, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
