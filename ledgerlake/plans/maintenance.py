@@ -44,7 +44,7 @@ def apply_order_corrections(wh: Warehouse, silver: DataFrame) -> DataFrame:
         later = new.join(stored, "order_id").where("stored_day is null or new_day > stored_day").select(*schemas.FACT_COLUMNS).distinct()
         wh.revise("fact_order", layers.staged(later, "corrections"))
         wh.record_loads(wh.spark.createDataFrame([(load_id, 0)], "load_id string, fact_rows bigint"))
-        return wh.read("fact_order").distinct()
+        return wh.orders()
     finally:
         base.unpersist()
 
@@ -85,7 +85,7 @@ def reclassify_products(wh: Warehouse, silver: DataFrame) -> DataFrame:
     products = layers.staged(wh.read("dim_product").join(newest, "product_id", "left").select(
         "product_id", F.col("sub_category").alias("held"), *[F.coalesce(f"new.{c}", c).alias(c) for c in schemas.PRODUCT_ATTRIBUTES]), "products")
     moved = products.where(~F.col("held").eqNullSafe(F.col("sub_category"))).select(F.col("product_id").alias("moved"), F.col("sub_category").alias("now"))
-    fact = wh.read("fact_order").distinct().join(moved, F.col("product_id") == F.col("moved"), "left")
+    fact = wh.orders().join(moved, F.col("product_id") == F.col("moved"), "left")
     cost = money.round_money(money.cost_of_goods_sold(F.col("net_revenue"), F.col("now")))
     profit = (F.col("net_revenue") - cost).cast(money.MONEY)
     restated = {"cost_of_goods_sold": cost, "gross_profit": profit, "net_income": (profit - F.col("operating_expenses")).cast(money.MONEY)}
@@ -106,7 +106,7 @@ def repair_warehouse(wh: Warehouse) -> DataFrame:
     reps = wh.read("dim_representative")
     person = Window.partitionBy(F.upper(strip("sales_rep")))
     reps = reps.withColumn("kept_id", F.when(F.col("sales_rep").isNull(), F.col("rep_id")).otherwise(F.min("rep_id").over(person)))
-    judged = wh.read("fact_order").distinct().join(reps.select("rep_id", "kept_id"), "rep_id", "left")
+    judged = wh.orders().join(reps.select("rep_id", "kept_id"), "rep_id", "left")
     unknown = F.col("rep_id").isNotNull() & F.col("kept_id").isNull()
     for name in ("dim_customer", "dim_product", "dim_time"):
         key = schemas.PRIMARY_KEYS[name]

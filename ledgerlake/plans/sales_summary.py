@@ -62,7 +62,7 @@ class SalesSummary:
     def start(self) -> None:
         """Sum up the fact as it stands, unless that was done before."""
         if not path_exists(self.spark, f"{self.path}-sources"):
-            self._write(self.wh.read("fact_order").distinct().withColumn("sign", F.lit(1)), START)
+            self._write(self.wh.orders().withColumn("sign", F.lit(1)), START)
             self._record([START, *self.wh.fact_sources()])
 
     def _record(self, sources: list[str]) -> None:
