@@ -5,14 +5,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql.types import (
-    BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+    BinaryType, BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
 _SIMPLE_TYPES: dict[str, DataType] = {
     "string": StringType(), "bigint": LongType(), "int": IntegerType(),
     "double": DoubleType(), "date": DateType(), "timestamp_ntz": TimestampNTZType(),
-    "boolean": BooleanType(),
+    "boolean": BooleanType(), "binary": BinaryType(),
 }
 
 

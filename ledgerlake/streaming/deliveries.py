@@ -29,7 +29,7 @@ from ledgerlake.sources.bronze import RawZone
 from ledgerlake.sources.paths import path_exists
 
 BATCH = "batch_id"
-KEPT_SCHEMA = schemas.schema("_month string, _key string")
+KEPT_SCHEMA = schemas.schema("_month string, _key binary")
 DELIVERY = ["landed_at", "source_file"]
 
 
@@ -104,7 +104,7 @@ def first_occurrences(state: BatchState, raw: DataFrame, batch_id: int, columns:
 
     Kept keys are stored by order month, as equal rows share it: a micro-batch reads back
     only the months that it has orders of."""
-    rows = cleaned(raw).select(*DELIVERY, *columns, row_key(*schemas.FEED_COLUMNS).alias("_key"), F.date_format("order_date", "yyyy-MM").alias("_month"))
+    rows = cleaned(raw).select(*DELIVERY, *columns, F.unhex(row_key(*schemas.FEED_COLUMNS)).alias("_key"), F.date_format("order_date", "yyyy-MM").alias("_month"))
     first = (rows.groupBy("_month", "_key").agg(F.min(F.struct(*DELIVERY, *columns)).alias("r"))
              .select("_month", "_key", "r.*")).persist()
     months = [r["_month"] for r in first.select("_month").distinct().collect()]
@@ -244,7 +244,7 @@ def streaming_daily_revenue_watermark(spark: SparkSession, feed: DataFrame, root
         per_delivery = new.groupBy(*DELIVERY).agg(F.max("order_date").alias("_newest"))
         earlier = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
         marks = per_delivery.select(*DELIVERY, F.greatest(F.max("_newest").over(earlier), newest_before).alias("_seen"))
-        rows = new.join(marks, DELIVERY).withColumn(
+        rows = new.join(F.broadcast(marks), DELIVERY).withColumn(  # one row per delivery
             "_admitted", F.col("_seen").isNull() | (F.col("order_date") >= F.col("_seen") - F.expr(f"INTERVAL {delay_days} DAYS")))
         line = money.line_revenue(F.col("quantity"), F.col("unit_price"))
         days = rows.groupBy(F.to_date("order_date").alias("order_day")).agg(
