@@ -5,6 +5,7 @@ import datetime as dt
 from ledgerlake import schemas
 from ledgerlake.operators import cleaning
 from ledgerlake.sources import layers, tables
+from ledgerlake.sources.feed import read_export_csv
 
 
 def test_silver_csv_round_trip_is_lossless(spark, data_dir, run_dir):
@@ -28,3 +29,18 @@ def test_csv_binds_columns_by_name(spark, run_dir):
     layers.write_table(df, f"{run_dir}/t", "csv")
     back = layers.read_table(spark, f"{run_dir}/t", schemas.schema("a int, b string"), "csv")
     assert back.collect()[0].asDict() == {"a": 1, "b": "x"}
+
+
+def test_rows_of_exports_are_not_shuffled_to_meet_their_header(spark, run_dir):
+    # Made up for the test: one export with the value columns in another order.
+    columns = schemas.FEED_COLUMNS[::-1]
+    spark.createDataFrame([tuple(columns)], schemas.schema(", ".join(f"{c} string" for c in columns))).coalesce(1) \
+        .write.options(**layers.CSV_WRITE_OPTIONS).csv(run_dir)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_export_csv(spark, run_dir)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [rows.first()[c] for c in schemas.FEED_COLUMNS] == schemas.FEED_COLUMNS
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
